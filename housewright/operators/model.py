@@ -11,7 +11,7 @@ Stages, all fitted on training rows only:
    vocabulary chosen by :func:`~housewright.operators.encode.fit_vocabulary`,
    ``ElementwiseProduct`` with ``ln((1 + m) / (1 + df)) + 1`` and a unit-length
    ``Normalizer``.
-4. ``VectorAssembler``, then a one-tree ``RandomForestClassifier`` without
+4. ``VectorSizeHint`` (so the pipeline can score streams), ``VectorAssembler``, then a one-tree ``RandomForestClassifier`` without
    bootstrap: a Gini decision tree that samples features at each split.
 5. ``IndexToString`` turns the class index back into a house.
 
@@ -44,6 +44,7 @@ from pyspark.ml.feature import (
     SQLTransformer,
     StringIndexer,
     VectorAssembler,
+    VectorSizeHint,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -56,6 +57,8 @@ from housewright.functions.text import MODEL_TOKEN
 from housewright.operators.encode import MAX_TERMS, fit_vocabulary
 
 CATEGORY_PREFIX = "v:"
+# Layout version of saved models; bumped when the stage list changes.
+MODEL_FORMAT = "2"
 PREDICTION_COL = "house_predicted"
 MAX_CLASSES = 10_000
 
@@ -127,6 +130,7 @@ def feature_stages(spec: ModelSpec, vocabulary: list[str], idf: list[float]) ->
             CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_terms", outputCol="_tf"),
             ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="_tfidf_raw"),
             Normalizer(p=2.0, inputCol="_tfidf_raw", outputCol="_tfidf"),
+            VectorSizeHint(inputCol="_tfidf", size=len(vocabulary), handleInvalid="error"),
         ]
         text_cols = ["_tfidf"]
     else:

@@ -36,7 +36,7 @@ def _is_object(e: Column) -> Column:
 
 
 def _has_string_field(e: Column, name: str) -> Column:
-    value = F.variant_get(e, f"$.{name}")
+    value = F.variant_get(e, f"$.{name}", "variant")
     return F.coalesce(F.schema_of_variant(value) == F.lit("STRING"), F.lit(False))
 
 
