@@ -20,7 +20,7 @@ WORD = r"[\p{L}\p{Nd}]+"
 # the C1 next-line, no-break space, Unicode space separators, line and paragraph
 # separators, and the four ASCII information separators.
 _SPACE_CLASS = (
-    r"\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 NON_SPACE_RUN = "[^" + _SPACE_CLASS + "]+"
