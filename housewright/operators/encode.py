@@ -80,41 +80,32 @@ def fit_vocabulary(train: DataFrame, key: str, text_col: str, max_terms: int = M
     )
 
 
-def vocabulary_map(vocabulary_rows: list) -> F.Column:
-    """A literal map term -> (index, idf) from collected vocabulary rows (bounded by the cap)."""
-    if not vocabulary_rows:
-        return F.create_map().cast("map<string,struct<index:int,idf:double>>")
-    return F.map_from_arrays(
-        F.array(*[F.lit(r["term"]) for r in vocabulary_rows]),
-        F.array(*[
-            F.struct(F.lit(int(r["index"])).alias("index"), F.lit(float(r["idf"])).alias("idf"))
-            for r in vocabulary_rows
-        ]),
-    )
-
-
 def tfidf_long(df: DataFrame, key: str, text_col: str, vocabulary_rows: list) -> DataFrame:
     """``(key, term, index, weight)``: count times idf, scaled to unit length per row.
 
-    The vocabulary (at most the cap) travels with the plan as a literal map, so
-    weighting and normalising are per-row expressions with no join or shuffle.
+    Uses the classifier's own stages (``CountVectorizerModel`` with a fixed
+    vocabulary, ``ElementwiseProduct`` by idf, ``Normalizer``), which look terms
+    up in a hash map; the vocabulary is at most the cap.  Everything is per row:
+    no join and no shuffle.
     """
-    vocab = vocabulary_map(vocabulary_rows)
-    terms = with_bigrams(model_tokens(text_col))
-    kept = F.filter(term_counts(terms), lambda t: F.map_contains_key(vocab, t["term"]))
-    weighted = F.transform(
-        kept,
-        lambda t: F.struct(
-            t["term"].alias("term"),
-            F.element_at(vocab, t["term"])["index"].alias("index"),
-            (t["count"] * F.element_at(vocab, t["term"])["idf"]).alias("raw"),
-        ),
-    )
-    norm = F.sqrt(F.aggregate("_w", F.lit(0.0), lambda acc, t: acc + t["raw"] * t["raw"]))
+    from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.linalg import Vectors
+
+    terms = [r["term"] for r in vocabulary_rows]
+    if not terms:
+        return df.select(key, F.lit(None).cast("string").alias("term"), F.lit(None).cast("int").alias("index"),
+                         F.lit(None).cast("double").alias("weight")).where(F.lit(False))
+    idf = Vectors.dense([float(r["idf"]) for r in vocabulary_rows])
+    prepared = df.select(key, with_bigrams(model_tokens(text_col)).alias("_terms"))
+    counted = CountVectorizerModel.from_vocabulary(terms, inputCol="_terms", outputCol="_tf").transform(prepared)
+    weighted = ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="_raw").transform(counted)
+    normed = Normalizer(p=2.0, inputCol="_raw", outputCol="_w").transform(weighted)
+    names = F.array(*[F.lit(t) for t in terms])
     return (
-        df.select(key, weighted.alias("_w"))
-        .select(key, norm.alias("_norm"), F.inline("_w"))
-        .select(key, "term", F.col("index").cast("int").alias("index"), (F.col("raw") / F.col("_norm")).alias("weight"))
+        normed.select(key, F.posexplode(vector_to_array("_w")).alias("index", "weight"))
+        .where(F.col("weight") != 0)
+        .select(key, F.element_at(names, F.col("index") + 1).alias("term"), F.col("index").cast("int"), "weight")
     )
 
 

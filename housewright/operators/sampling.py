@@ -26,7 +26,7 @@ def stratified_split(
     key: str,
     weights: tuple[int, int, int] = (3, 1, 1),
     seed: int = DEFAULT_SEED,
-    prefix_len: int = 3,
+    prefix_len: int = 2,
 ) -> DataFrame:
     """Add ``split``: train, validation or test within each label, in exact proportions.
 
@@ -36,7 +36,7 @@ def stratified_split(
 
     A window over a whole label would put each class in one task, so rows are
     ranked within buckets of the draw key's first ``prefix_len`` hex digits
-    (4,096 by default) and shifted by the running size of the earlier buckets,
+    (256 by default) and shifted by the running size of the earlier buckets,
     which preserves the global order.
     """
     total = sum(weights)
