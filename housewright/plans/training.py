@@ -132,13 +132,18 @@ def model_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def train_and_save(spark: SparkSession, data_dir: str, spec: M.ModelSpec = M.ModelSpec()) -> tuple:
-    """Fit on the training split, save the model and the split, return (fitted, path, run)."""
-    split = snapshot_split(spark, data_dir)
-    train = split.where(F.col("split") == TRAIN).drop("split")
-    fitted = M.fit_house_model(train, spec, KEY)
+    """Fit on the training split, save the model and the split, return (fitted, path, run).
+
+    The split is written first and read back, so every fitting pass scans a
+    stored table instead of recomputing the ranking.
+    """
     run = run_id()
     root = model_root(spark, data_dir)
-    split.select(KEY, LABEL, "split").write.parquet(f"{root}/runs/{run}/splits")
+    split_path = f"{root}/runs/{run}/splits"
+    snapshot_split(spark, data_dir).write.parquet(split_path)
+    split = spark.read.parquet(split_path)
+    train = split.where(F.col("split") == TRAIN).drop("split")
+    fitted = M.fit_house_model(train, spec, KEY)
     path = M.save_model(spark, fitted, root, run)
     return fitted, path, run
 
