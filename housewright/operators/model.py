@@ -154,8 +154,20 @@ def class_labels(df: DataFrame, label: str, limit: int = MAX_CLASSES) -> list[st
     return labels
 
 
-def fit_house_model(train: DataFrame, spec: ModelSpec = ModelSpec(), key: str = "row_id") -> FittedModel:
-    """Fit encoders and the tree on ``train`` and return one :class:`PipelineModel`."""
+@dataclass
+class EncodedTrain:
+    """Fitted feature stages with the encoded training rows (lineage cut by a checkpoint)."""
+
+    features: PipelineModel
+    encoded: DataFrame
+    labels: list[str]
+    rows: int
+    size: int
+    vocabulary: list = field(default_factory=list)
+
+
+def fit_features(train: DataFrame, spec: ModelSpec = ModelSpec(), key: str = "row_id") -> EncodedTrain:
+    """Fit the encoders on ``train`` and encode it once for any number of tree fits."""
     spark = train.sparkSession
     labels = class_labels(train, spec.label)
     vocab_rows = fit_vocabulary(train, key, spec.text, spec.max_terms).orderBy("index").collect()
@@ -163,26 +175,37 @@ def fit_house_model(train: DataFrame, spec: ModelSpec = ModelSpec(), key: str =
     idf = [float(r["idf"]) for r in vocab_rows]
     features = Pipeline(stages=feature_stages(spec, vocabulary, idf)).fit(train)
     label_map = F.create_map(*[x for i, h in enumerate(labels) for x in (F.lit(h), F.lit(float(i)))])
-    encoded = features.transform(train).withColumn("_label", label_map[F.col(spec.label)])
-    encoded = encoded.select("features", "_label").checkpoint(eager=True) if _has_checkpoint_dir(spark) else encoded
+    encoded = features.transform(train).select("features", label_map[F.col(spec.label)].alias("_label"))
+    if _has_checkpoint_dir(spark):
+        encoded = encoded.checkpoint(eager=True)
     m = encoded.count()
     size = encoded.select("features").head()[0].size if m else 0
+    return EncodedTrain(features=features, encoded=encoded, labels=labels, rows=m, size=size, vocabulary=vocab_rows)
+
+
+def fit_tree(enc: EncodedTrain, spec: ModelSpec = ModelSpec()) -> FittedModel:
+    """Fit the Gini tree on encoded rows and join it to the feature stages."""
     tree = RandomForestClassifier(
         featuresCol="features",
         labelCol="_label",
         numTrees=1,
         bootstrap=False,
         subsamplingRate=1.0,
-        featureSubsetStrategy=str(max(1, math.floor(spec.max_features * size))),
-        minInstancesPerNode=max(1, math.ceil(spec.min_samples_leaf * m)),
+        featureSubsetStrategy=str(max(1, math.floor(spec.max_features * enc.size))),
+        minInstancesPerNode=max(1, math.ceil(spec.min_samples_leaf * enc.rows)),
         maxDepth=spec.max_depth,
         impurity="gini",
         maxBins=spec.max_bins,
         seed=spec.seed,
-    ).fit(encoded)
-    to_house = IndexToString(inputCol="prediction", outputCol=PREDICTION_COL, labels=labels)
-    model = PipelineModel(stages=[*features.stages, tree, to_house])
-    return FittedModel(model=model, labels=labels, feature_size=size, train_rows=m, vocabulary=vocab_rows)
+    ).fit(enc.encoded)
+    to_house = IndexToString(inputCol="prediction", outputCol=PREDICTION_COL, labels=enc.labels)
+    model = PipelineModel(stages=[*enc.features.stages, tree, to_house])
+    return FittedModel(model=model, labels=enc.labels, feature_size=enc.size, train_rows=enc.rows, vocabulary=enc.vocabulary)
+
+
+def fit_house_model(train: DataFrame, spec: ModelSpec = ModelSpec(), key: str = "row_id") -> FittedModel:
+    """Fit encoders and the tree on ``train`` and return one :class:`PipelineModel`."""
+    return fit_tree(fit_features(train, spec, key), spec)
 
 
 def _has_checkpoint_dir(spark: SparkSession) -> bool:

@@ -287,41 +287,55 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- tuning
 
 
-def tune_tree_trials(spark: SparkSession, data_dir: str, trials: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
+def tune_tree_trials(
+    spark: SparkSession, data_dir: str, trials: int = 8, seed: int = DEFAULT_SEED, parallelism: int = 4
+) -> DataFrame:
     """Random search over tree depth, feature fraction and leaf fraction.
 
-    Each trial fits on the training split and is scored on validation and test;
-    one row per trial with its parameters and metrics, appended to a trial log.
+    The encoders do not depend on the tree settings, so they are fitted and the
+    training rows encoded once; each trial fits only a tree, and up to
+    ``parallelism`` trials run as concurrent Spark jobs.  Every trial is scored
+    on validation and test; one row per trial with its parameters and metrics,
+    appended to a trial log.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     rng = random.Random(seed)
     split = snapshot_split(spark, data_dir)
     train = split.where(F.col("split") == TRAIN).drop("split")
-    held_out = split.where(F.col("split").isin(VALIDATION, TEST))
-    results = []
-    for _ in range(trials):
-        params = {
+    held_out = split.where(F.col("split").isin(VALIDATION, TEST)).select("split", KEY, LABEL, *MODEL_INPUTS)
+    enc = M.fit_features(train, M.ModelSpec(), KEY)
+    held_encoded = enc.features.transform(held_out).select("split", F.col(LABEL).alias("actual"), "features")
+    held_encoded = held_encoded.checkpoint(eager=True)
+    grid = [
+        {
             "max_depth": rng.randint(2, 12),
             "max_features": round(rng.uniform(0.2, 1.0), 6),
             "min_samples_leaf": round(rng.uniform(0.01, 0.15), 6),
         }
-        spec = M.ModelSpec().with_params(**params)
-        fitted = M.fit_house_model(train, spec, KEY)
-        scored = scored_rows(fitted.model, fitted.labels, held_out, ["split", F.col(LABEL).alias("actual")])
+        for _ in range(trials)
+    ]
+
+    def run(params: dict) -> tuple:
+        fitted = M.fit_tree(enc, M.ModelSpec().with_params(**params))
+        tree_only = PipelineModel(stages=fitted.model.stages[-2:])
+        scored = scored_rows(tree_only, fitted.labels, held_encoded, ["split", "actual"])
         metrics = {(r["split"], r["metric"]): r["value"] for r in evaluation_metrics(scored).collect()}
-        results.append(
-            (
-                run_id(),
-                "decision_tree",
-                params["max_depth"],
-                params["max_features"],
-                params["min_samples_leaf"],
-                metrics.get((VALIDATION, "accuracy")),
-                metrics.get((VALIDATION, "f1_weighted")),
-                metrics.get((VALIDATION, "log_loss")),
-                metrics.get((VALIDATION, "roc_auc_ovo_weighted")),
-                metrics.get((TEST, "accuracy")),
-            )
+        return (
+            run_id(),
+            "decision_tree",
+            params["max_depth"],
+            params["max_features"],
+            params["min_samples_leaf"],
+            metrics.get((VALIDATION, "accuracy")),
+            metrics.get((VALIDATION, "f1_weighted")),
+            metrics.get((VALIDATION, "log_loss")),
+            metrics.get((VALIDATION, "roc_auc_ovo_weighted")),
+            metrics.get((TEST, "accuracy")),
         )
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, grid))
     out = spark.createDataFrame(
         results,
         "run_id string, estimator string, max_depth int, max_features double, min_samples_leaf double, "
@@ -329,4 +343,3 @@ def tune_tree_trials(spark: SparkSession, data_dir: str, trials: int = 8, seed:
     )
     out.write.mode("append").parquet(work_path(spark, "trials", dataset_tag(data_dir)))
     return out
-

@@ -9,10 +9,9 @@ and returns the sink's contents as a DataFrame.
 
 Repeated deliveries of a request are dropped with state kept per request_id
 (RocksDB state store when configured), so a retry is recognised however late
-it arrives.  Scoring keeps any one delivery (all carry the same payload) with
-the built-in de-duplication; the quarantine needs the earliest delivery's
-time and keeps, per request, the earliest delivery of the first micro-batch in
-which the request appears.
+it arrives.  The delivery that is kept is the earliest one of the first
+micro-batch in which the request appears, as in the batch jobs, so a request
+whose deliveries differ is judged on the same payload either way.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from housewright.sources.tables import SCORE_REQUEST_SCHEMA, SCORE_REQUESTS, tab
 from housewright.workspace import dataset_tag, work_path
 
 # Layout version of stream checkpoints; bumped when a query's plan changes.
-STREAM_FORMAT = "1"
+STREAM_FORMAT = "2"
 LATENESS_HOURS = 24
 
 
@@ -110,8 +109,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     model, _, _ = ensure_model(spark, data_dir)
     stream_request_quarantine(spark, data_dir)
-    once = request_stream(spark, data_dir).dropDuplicates(["request_id"])
-    records = explode_records(once, ["request_id"])
+    first = first_delivery_stream(request_stream(spark, data_dir))
+    records = explode_records(first, ["request_id"])
     scored = model.transform(records).select("request_id", "record_index", PREDICTION_COL)
     output, checkpoint = _stream_paths(spark, data_dir, "score_requests")
     _run_to_sink(scored, output, checkpoint)
