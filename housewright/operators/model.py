@@ -289,6 +289,19 @@ def tree_nodes(spark: SparkSession, fitted_path: str, labels: list[str]) -> Data
     data = spark.read.parquet(f"{fitted_path}/stages/{name}/data").where(F.col("treeID") == 0)
     rows = data.select("nodeData.*").collect()
     by_id = {r["id"]: r for r in rows}
+
+    def as_threshold(r) -> tuple[float, bool]:
+        """The split as 'value <= threshold goes first', and whether children swap.
+
+        Indicator positions carry binary attributes, so the tree splits them as
+        two categories: left categories [0] means 0 goes left (threshold 0.5),
+        [1] means 1 goes left, so the children are listed the other way round.
+        """
+        values = list(r["split"]["leftCategoriesOrThreshold"])
+        if r["split"]["numCategories"] < 0:
+            return float(values[0]), False
+        return 0.5, 0.0 not in values
+
     parent: dict[int, int | None] = {}
     depth: dict[int, int] = {}
     child_ids = {c for r in rows for c in (r["leftChild"], r["rightChild"]) if c >= 0}
@@ -302,8 +315,11 @@ def tree_nodes(spark: SparkSession, fitted_path: str, labels: list[str]) -> Data
         parent[node], depth[node] = par, d
         r = by_id[node]
         if r["leftChild"] >= 0:
-            stack.append((r["rightChild"], node, d + 1))
-            stack.append((r["leftChild"], node, d + 1))
+            first, second = r["leftChild"], r["rightChild"]
+            if as_threshold(r)[1]:
+                first, second = second, first
+            stack.append((second, node, d + 1))
+            stack.append((first, node, d + 1))
     for node, r in by_id.items():
         leaf = r["leftChild"] < 0
         stats = list(r["impurityStats"] or [])
@@ -314,7 +330,7 @@ def tree_nodes(spark: SparkSession, fitted_path: str, labels: list[str]) -> Data
                 depth[node],
                 leaf,
                 None if leaf else int(r["split"]["featureIndex"]),
-                None if leaf else float(r["split"]["leftCategoriesOrThreshold"][0]),
+                None if leaf else as_threshold(r)[0],
                 int(round(sum(stats))),
                 labels[int(r["prediction"])],
             )
@@ -324,3 +340,26 @@ def tree_nodes(spark: SparkSession, fitted_path: str, labels: list[str]) -> Data
         "node_id int, parent_id int, depth int, leaf boolean, position int, raw_threshold double, "
         "train_rows bigint, predicted_house string",
     )
+
+
+def tree_split_points(tree) -> dict[int, list[float]]:
+    """Feature position -> sorted cut points the fitted tree compares it with.
+
+    A continuous split cuts at its threshold; a two-category split of an
+    indicator cuts between 0 and 1 (at 0.5).  The tree is bounded by its depth
+    limit, so walking it on the driver visits at most 2^(depth+1) - 1 nodes.
+    """
+    cuts: dict[int, set] = {}
+    stack = [tree._java_obj.trees()[0].rootNode()]
+    while stack:
+        node = stack.pop()
+        if node.getClass().getSimpleName() != "InternalNode":
+            continue
+        split = node.split()
+        if split.getClass().getSimpleName() == "ContinuousSplit":
+            cut = float(split.threshold())
+        else:
+            cut = 0.5
+        cuts.setdefault(int(split.featureIndex()), set()).add(cut)
+        stack += [node.leftChild(), node.rightChild()]
+    return {p: sorted(v) for p, v in cuts.items()}
