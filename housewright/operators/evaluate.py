@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from housewright.operators.ranking import count_before
+
 EPS_LOG_LOSS = 1e-15
 
 
@@ -78,7 +80,8 @@ def roc_auc_ovo(scored: DataFrame, by: str = "split", actual: str = "actual", pr
     class a scores higher for a than a row of class b, ties counting half; the
     pair's score (A(a, b) + A(b, a)) / 2 is weighted by its row count.  A(a, b)
     is a Mann-Whitney count over the distinct score values of the two classes,
-    so windows hold distinct scores, not rows.  Null with fewer than two classes.
+    with running counts taken in bucketed ranges of scores.  Null with fewer
+    than two classes.
     """
     points = scored.select(by, F.col(actual).alias("c"), F.explode(F.col(probs)).alias("h", "v"))
     counts = points.groupBy(by, "h", "c", "v").agg(F.count(F.lit(1)).alias("cnt"))
@@ -91,9 +94,8 @@ def roc_auc_ovo(scored: DataFrame, by: str = "split", actual: str = "actual", pr
     merged = pos.select(by, "h", "b", "v", "pos", "neg").unionByName(neg).groupBy(by, "h", "b", "v").agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
-    upto = Window.partitionBy(by, "h", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    merged = merged.withColumn("neg_le", F.sum("neg").over(upto))
-    u = F.col("pos") * (F.col("neg_le") - F.col("neg") + 0.5 * F.col("neg"))
+    merged = count_before(merged, [by, "h", "b"], "v", "neg", out_col="neg_below")
+    u = F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))
     pair_dir = merged.groupBy(by, "h", "b").agg(
         F.sum(u).alias("u"), F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg")
     ).where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))

@@ -339,8 +339,8 @@ def profile_numeric_correlations(spark: SparkSession, df: DataFrame, cols: list[
     """Pearson and Spearman correlation for every pair of numeric columns.
 
     Each pair uses the rows where both values are present.  Spearman ranks are
-    average ranks computed per pair from value counts, so a window holds one
-    row per distinct value rather than one per row.
+    average ranks computed per pair from value counts with bucketed running
+    sums, so no window holds a whole pair.
     """
     pairs = _pairs(cols)
     both = df.select(
@@ -359,11 +359,12 @@ def profile_numeric_correlations(spark: SparkSession, df: DataFrame, cols: list[
     ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
     def avg_rank(value: str) -> DataFrame:
+        from housewright.operators.ranking import count_before
+
         counts = both.groupBy("pair", value).agg(F.count(F.lit(1)).alias("_c"))
-        before = Window.partitionBy("pair").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        return counts.withColumn(
-            f"r{value}", F.coalesce(F.sum("_c").over(before), F.lit(0)) + (F.col("_c") + 1) / 2.0
-        ).drop("_c")
+        return count_before(counts, ["pair"], value, "_c").select(
+            "pair", value, (F.col("_before") + (F.col("_c") + 1) / 2.0).alias(f"r{value}")
+        )
 
     ranked = both.join(avg_rank("x"), ["pair", "x"]).join(avg_rank("y"), ["pair", "y"])
 

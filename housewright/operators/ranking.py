@@ -68,10 +68,54 @@ def ordered_index(
 def rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank") -> DataFrame:
     """Competition rank (1, 2, 2, 4) by ``value_col`` descending.
 
-    Ranks are computed on the distinct values with their counts, then joined
-    back, so the global window sees one row per distinct value.
+    Ranks come from the distinct values with their counts (see
+    :func:`count_before`), then are joined back.
     """
     counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.orderBy(F.desc(value_col)).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.withColumn(rank_col, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int"))
-    return df.join(ranks.drop("_n"), value_col)
+    ranks = count_before(counts, [], value_col, "_n", descending=True).select(
+        value_col, (F.col("_before") + 1).cast("int").alias(rank_col)
+    )
+    return df.join(ranks, value_col)
+
+
+def count_before(
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    count_col: str,
+    descending: bool = False,
+    buckets: int = 64,
+    out_col: str = "_before",
+) -> DataFrame:
+    """Add the total ``count_col`` of rows in the same group with a smaller value
+    (larger, when ``descending``).
+
+    ``df`` holds each (group, value) once.  Values are cut into ``buckets`` ranges
+    at approximate quantiles of the group; running sums are taken within each
+    range and shifted by the totals of the earlier ranges.  The quantiles only
+    balance the work: the counts are exact whatever they are, and no window ever
+    holds a whole group.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    v = F.col(value_col)
+    cut_points = F.percentile_approx(v, probs, 10000).alias("_bounds")
+    if group_cols:
+        keyed = df.join(df.groupBy(*group_cols).agg(cut_points), group_cols)
+    else:
+        keyed = df.withColumn("_bounds", df.agg(cut_points).scalar())
+    if descending:
+        bucket = F.size(F.filter("_bounds", lambda b: b > v))
+    else:
+        bucket = F.size(F.filter("_bounds", lambda b: b < v))
+    keyed = keyed.withColumn("_bucket", bucket).drop("_bounds")
+    order = F.desc(value_col) if descending else F.asc(value_col)
+    local = Window.partitionBy(*group_cols, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = keyed.withColumn("_local", F.coalesce(F.sum(count_col).over(local), F.lit(0)))
+    totals = keyed.groupBy(*group_cols, "_bucket").agg(F.sum(count_col).alias("_total"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0))).drop("_total")
+    return (
+        ranked.join(offsets, [*group_cols, "_bucket"])
+        .withColumn(out_col, F.col("_offset") + F.col("_local"))
+        .drop("_bucket", "_local", "_offset")
+    )
