@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from housewright.sources.tables import ROSTER, SCRIPT_LINES, read_table
+from housewright.sources.tables import ROSTER, SCRIPT_LINES, read_table, sql_over_views
 
 # Lines per film and speaker; a null speaker is a group of its own.
 LINES_PER_SPEAKER_SQL = """
@@ -20,8 +20,7 @@ UNMATCHED = "unmatched"
 
 def sql_lines_per_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the dialogue table as a view and count lines per film and speaker in SQL."""
-    read_table(spark, data_dir, SCRIPT_LINES).createOrReplaceTempView("script_lines")
-    return spark.sql(LINES_PER_SPEAKER_SQL)
+    return sql_over_views(spark, {"script_lines": read_table(spark, data_dir, SCRIPT_LINES)}, LINES_PER_SPEAKER_SQL)
 
 
 def speaker_houses(roster: DataFrame) -> DataFrame:

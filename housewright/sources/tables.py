@@ -50,3 +50,10 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: str
         .option("pathGlobFilter", f"{name}.parquet")
         .parquet(data_dir.rstrip("/"))
     )
+
+
+def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
+    """Register each frame as a temporary view under its name, then run ``query``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

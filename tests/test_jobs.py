@@ -207,3 +207,23 @@ def test_tuning_logs_every_trial(spark, sf0001):
     assert len(out) == 2
     for r in out:
         assert 0 <= r["val_accuracy"] <= 1 and 0 <= r["test_accuracy"] <= 1
+
+
+def test_list_feature_export_reads_back_exactly(spark, sf001):
+    import glob
+
+    import duckdb
+
+    from housewright.workspace import dataset_tag, work_path
+
+    table = roster.publish_list_feature_table(spark, sf001)
+    root = work_path(spark, "exports", dataset_tag(sf001), "list_features").replace("file:", "")
+    latest = sorted(glob.glob(f"{root}/run=*"))[-1]
+    files = glob.glob(f"{latest}/*.csv")
+    assert len(files) == 1
+    back = duckdb.sql(
+        f"SELECT * FROM read_csv('{files[0]}', header=true, all_varchar=true, quote='\"', escape='\"', "
+        "allow_quoted_nulls=false, hive_partitioning=false)"
+    )
+    assert back.columns == table.columns
+    assert sorted(back.fetchall()) == sorted(tuple(r) for r in table.collect())

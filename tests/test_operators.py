@@ -178,3 +178,24 @@ def test_json_records_round_trip(spark):
     rows = spark.createDataFrame([("f", 3, "b ", None), ("f", 2, "a ", "y")], "f string, n int, Skills_0 string, Wand string")
     out = to_json_records(rows, ["f"], "n", ["Skills_0", "Wand"]).collect()[0]["payload"]
     assert json.loads(out) == [{"Skills_0": "a ", "Wand": "y"}, {"Skills_0": "b ", "Wand": None}]
+
+
+def test_delimited_reader_and_writer(spark, tmp_path):
+    import duckdb
+
+    from housewright.sources.delimited import read_delimited, write_csv
+
+    # A made-up semicolon file: quoted separator, doubled quote, spaces, an empty field.
+    src = tmp_path / "in.csv"
+    src.write_text('Name;Skills;Wand\n"Ann ;x";a | b;"12"" oak"\n Bo;;elm \n', encoding="utf-8")
+    got = sorted(tuple(r) for r in read_delimited(spark, str(src), sep=";").collect())
+    assert got == [(" Bo", None, "elm "), ("Ann ;x", "a | b", '12" oak')]
+
+    rows = [("a ", ' b"q', "x;y,z", ""), (" c", None, "u v", "w")]
+    df = spark.createDataFrame(rows, "n string, s string, t string, e string")
+    out = tmp_path / "out"
+    write_csv(df, str(out), single_file=True)
+    files = [p for p in out.iterdir() if p.name.endswith(".csv")]
+    assert len(files) == 1
+    back = duckdb.sql(f"SELECT * FROM read_csv('{files[0]}', header=true, all_varchar=true, quote='\"', escape='\"', allow_quoted_nulls=false)").fetchall()
+    assert sorted(back, key=str) == sorted(rows, key=str)
