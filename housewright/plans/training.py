@@ -43,8 +43,18 @@ def snapshot_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_split(snapshot(spark, data_dir), LABEL, KEY, seed=DEFAULT_SEED)
 
 
-def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot_split(spark, data_dir).where(F.col("split") == TRAIN).drop("split")
+def stored_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split snapshot checkpointed once, for jobs that read it several times.
+
+    The checkpoint lands in the shared checkpoint folder, so later stages read
+    stored rows instead of ranking the snapshot again, and lineage stays short.
+    """
+    return snapshot_split(spark, data_dir).checkpoint(eager=True)
+
+
+def train_rows(spark: SparkSession, data_dir: str, split: DataFrame | None = None) -> DataFrame:
+    split = snapshot_split(spark, data_dir) if split is None else split
+    return split.where(F.col("split") == TRAIN).drop("split")
 
 
 # ------------------------------------------------------------------ samples
@@ -86,8 +96,9 @@ def text_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.fit_vocabulary(train_rows(spark, data_dir), KEY, TEXT_COLUMN, E.MAX_TERMS)
 
 
-def _vocabulary_rows(spark: SparkSession, data_dir: str) -> list:
-    return text_vocabulary(spark, data_dir).orderBy("index").collect()
+def _vocabulary_rows(spark: SparkSession, data_dir: str, split: DataFrame | None = None) -> list:
+    train = train_rows(spark, data_dir, split)
+    return E.fit_vocabulary(train, KEY, TEXT_COLUMN, E.MAX_TERMS).orderBy("index").collect()
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +106,13 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.tfidf_long(snapshot(spark, data_dir), KEY, TEXT_COLUMN, _vocabulary_rows(spark, data_dir))
 
 
-def _assembled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    train = train_rows(spark, data_dir)
+def _assembled(spark: SparkSession, data_dir: str, split: DataFrame | None = None) -> tuple[DataFrame, int]:
+    split = stored_split(spark, data_dir) if split is None else split
+    train = train_rows(spark, data_dir, split)
     cats = E.one_hot_categories(train, ONE_HOT_COLUMNS)
     width = cats.count()
-    vocab = _vocabulary_rows(spark, data_dir)
-    rows = snapshot(spark, data_dir)
+    vocab = _vocabulary_rows(spark, data_dir, split)
+    rows = split.drop("split")
     one_hot = E.one_hot_long(rows, KEY, ONE_HOT_COLUMNS, cats)
     tfidf = E.tfidf_long(rows, KEY, TEXT_COLUMN, vocab)
     return E.assemble_long(one_hot, tfidf, KEY, width, len(vocab)), width + len(vocab)
@@ -112,8 +124,9 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    assembled, size = _assembled(spark, data_dir)
-    train_ids = snapshot_split(spark, data_dir).where(F.col("split") == TRAIN).select(KEY)
+    split = stored_split(spark, data_dir)
+    assembled, size = _assembled(spark, data_dir, split)
+    train_ids = split.where(F.col("split") == TRAIN).select(KEY)
     m = train_ids.count()
     train_vectors = assembled.join(train_ids, KEY, "left_semi")
     return E.standardize_stats(train_vectors, KEY, m, size)
@@ -270,7 +283,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_house_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Shapley values of every validation row's class probabilities."""
     model, labels, _ = ensure_model(spark, data_dir)
-    split = snapshot_split(spark, data_dir)
+    split = stored_split(spark, data_dir)
     examples = split.where(F.col("split") == VALIDATION).select(KEY, *MODEL_INPUTS)
     background = sample_n(split.where(F.col("split") == TRAIN), BACKGROUND_ROWS, KEY).select(KEY, *MODEL_INPUTS)
     spec = M.ModelSpec()

@@ -1,6 +1,8 @@
 """Structured Streaming jobs over scoring requests.
 
-Requests are read as a file stream of the request table.  Each job writes to a
+Requests are read as a file stream of the request table.  First deliveries
+are kept by one stateful query in a durable table that the quarantine and the
+scorer read as streams.  Each job writes to a
 file sink with a checkpoint under the shared work folder: the sink's commit
 log and the checkpointed state make output exactly-once, and a job restarted
 after a stop resumes from its checkpoint without losing or repeating rows.
@@ -29,7 +31,7 @@ from housewright.sources.tables import SCORE_REQUEST_SCHEMA, SCORE_REQUESTS, tab
 from housewright.workspace import dataset_tag, work_path
 
 # Layout version of stream checkpoints; bumped when a query's plan changes.
-STREAM_FORMAT = "2"
+STREAM_FORMAT = "3"
 LATENESS_HOURS = 24
 
 
@@ -88,9 +90,20 @@ def _run_to_sink(query_df: DataFrame, output: str, checkpoint: str) -> None:
     return query
 
 
-def quarantine_stream(requests: DataFrame) -> DataFrame:
+def first_delivery_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First deliveries of requests as a stream, kept in a durable table.
+
+    One streaming query keeps per-request state and appends each request's first
+    delivery to a file-sink table; the quarantine and the scorer read that table
+    as a stream of committed files, so the state is kept once for both.
+    """
+    output, checkpoint = _stream_paths(spark, data_dir, "first_deliveries")
+    _run_to_sink(first_delivery_stream(request_stream(spark, data_dir)), output, checkpoint)
+    return spark.readStream.schema(SCORE_REQUEST_SCHEMA).parquet(output)
+
+
+def quarantine_stream(first: DataFrame) -> DataFrame:
     """Malformed payloads of first deliveries, with the reason."""
-    first = first_delivery_stream(requests)
     return check_payloads(first).where(F.col("reason").isNotNull()).select(
         "request_id", "client_id", "reason", F.col("received_at").alias("first_received_at")
     )
@@ -99,7 +112,7 @@ def quarantine_stream(requests: DataFrame) -> DataFrame:
 def stream_request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate requests as a stream; append malformed payloads to a quarantine table."""
     output, checkpoint = _stream_paths(spark, data_dir, "request_quarantine")
-    _run_to_sink(quarantine_stream(request_stream(spark, data_dir)), output, checkpoint)
+    _run_to_sink(quarantine_stream(first_delivery_source(spark, data_dir)), output, checkpoint)
     return spark.read.parquet(output)
 
 
@@ -109,8 +122,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     model, _, _ = ensure_model(spark, data_dir)
     stream_request_quarantine(spark, data_dir)
-    first = first_delivery_stream(request_stream(spark, data_dir))
-    records = explode_records(first, ["request_id"])
+    records = explode_records(first_delivery_source(spark, data_dir), ["request_id"])
     scored = model.transform(records).select("request_id", "record_index", PREDICTION_COL)
     output, checkpoint = _stream_paths(spark, data_dir, "score_requests")
     _run_to_sink(scored, output, checkpoint)
