@@ -158,19 +158,26 @@ def publish_list_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_feature_set(spark, data_dir, "lists")
 
 
+def published_feature_table(spark: SparkSession, data_dir: str, feature_set: str) -> DataFrame:
+    """The stored feature table built from ``data_dir``, published first if this
+    session's catalogue lacks it or holds one built from other data."""
+    name = feature_table_name(feature_set)
+    root = work_path(spark, "feature_tables", dataset_tag(data_dir))
+    if spark.catalog.tableExists(name) and _in_root(describe_feature_table(spark, name).location, root):
+        return read_feature_table(spark, name)
+    return publish_feature_set(spark, data_dir, feature_set)
+
+
 def describe_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys, description and stored row count of each published feature table.
 
     Tables missing from this session's catalogue (or built from other data) are
     published first.
     """
-    root = work_path(spark, "feature_tables", dataset_tag(data_dir))
     rows = []
     for feature_set in FEATURE_SETS:
-        name = feature_table_name(feature_set)
-        if not spark.catalog.tableExists(name) or not _in_root(describe_feature_table(spark, name).location, root):
-            publish_feature_set(spark, data_dir, feature_set)
-        info = describe_feature_table(spark, name)
+        published_feature_table(spark, data_dir, feature_set)
+        info = describe_feature_table(spark, feature_table_name(feature_set))
         rows.append((feature_set, info.table_name, info.primary_keys, info.description))
     meta = spark.createDataFrame(
         rows, "feature_set string, table_name string, primary_keys array<string>, description string"

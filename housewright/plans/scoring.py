@@ -91,6 +91,19 @@ def batch_score_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(rows).select(*feat.SCORING.columns(), PREDICTION_COL)
 
 
+def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the published full feature table back from the catalogue and score it by name.
+
+    The table is published first when this session's catalogue lacks it; the
+    result keeps the key so every prediction traces to one character.
+    """
+    from housewright.plans import roster
+
+    table = roster.published_feature_table(spark, data_dir, "full")
+    model, _, _ = ensure_model(spark, data_dir)
+    return model.transform(table).select("Name_r", "House", PREDICTION_COL)
+
+
 def parse_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row per record of each request's first valid delivery."""
     first = first_deliveries(read_table(spark, data_dir, SCORE_REQUESTS))

@@ -227,3 +227,11 @@ def test_list_feature_export_reads_back_exactly(spark, sf001):
     )
     assert back.columns == table.columns
     assert sorted(back.fetchall()) == sorted(tuple(r) for r in table.collect())
+
+
+def test_feature_table_scores_keep_one_row_per_name(spark, sf001, trained):
+    _, labels, _ = training.ensure_model(spark, sf001)
+    out = scoring.score_feature_table(spark, sf001)
+    table = roster.publish_full_feature_table(spark, sf001)
+    assert out.count() == table.count() == out.select("Name_r").distinct().count()
+    assert {r[0] for r in out.select("house_predicted").distinct().collect()} <= set(labels)
