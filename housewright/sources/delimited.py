@@ -48,13 +48,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 def _line_pattern(sep: str, n_fields: int) -> str:
     s = re.escape(sep)
     field = f'({_QUOTED.replace(";", sep)}|{_UNQUOTED.replace(";", sep)})'
-    return "^" + s.join([field] * n_fields) + "$"
+    return "^" + s.join([field] * n_fields) + r"\z"
 
 
 def _any_fields_pattern(sep: str) -> str:
     s = re.escape(sep)
     field = f'(?:{_QUOTED.replace(";", sep)}|{_UNQUOTED.replace(";", sep)})'
-    return f"^{field}(?:{s}{field})*$"
+    return f"^{field}(?:{s}{field})*" + r"\z"
 
 
 def _unquote(raw: Column) -> Column:
@@ -90,7 +90,7 @@ def parse_delimited_lines(
     n = len(columns)
     clean = (
         lines.dropDuplicates(["file_name", "line_no"])
-        .select("file_name", "line_no", F.regexp_replace("line", r"\r$", "").alias("line"))
+        .select("file_name", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line"))
     )
     header_text = F.regexp_replace(F.col("line"), r"^\x{FEFF}", "")
     header_fields = F.split(header_text, re.escape(sep))

@@ -121,6 +121,9 @@ LINES = [
     ("f2", 2, "elm;Eve;s;j;l;b"),
     ("f3", 1, "Name;Skills"),
     ("f3", 2, "Fay;s"),
+    ("f4", 1, "Name;Skills;Job;Loyalty;Blood status;Wand"),
+    ("f4", 2, "Gil;s;j;l;b;w\r\r"),
+    ("f4", 3, "Hal;s;j;l;b;w\n"),
 ]
 
 
@@ -129,7 +132,8 @@ def test_roster_lines_parse_by_header_and_quarantine_bad_lines(spark):
     cols = ["Name", "Skills", "Job", "Loyalty", "Blood status", "Wand"]
     rows, bad = parse_delimited_lines(lines, cols, ";", {"Blood status": "Blood_status"})
     got = {(r["file_name"], r["line_no"]): r for r in rows.collect()}
-    assert set(got) == {("f1", 2), ("f1", 6), ("f2", 2)}
+    assert set(got) == {("f1", 2), ("f1", 6), ("f2", 2), ("f4", 2), ("f4", 3)}
+    assert got[("f4", 2)]["Wand"] == "w\r" and got[("f4", 3)]["Wand"] == "w\n"
     ann = got[("f1", 2)]
     assert (ann["Skills"], ann["Job"], ann["Loyalty"], ann["Wand"]) == ("a|b", None, "x;y", '12" oak')
     di = got[("f1", 6)]
