@@ -31,7 +31,7 @@ from housewright.sources.tables import SCORE_REQUEST_SCHEMA, SCORE_REQUESTS, tab
 from housewright.workspace import dataset_tag, work_path
 
 # Layout version of stream checkpoints; bumped when a query's plan changes.
-STREAM_FORMAT = "3"
+STREAM_FORMAT = "4"
 LATENESS_HOURS = 24
 
 
@@ -129,24 +129,20 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
-def hourly_counts(requests: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
-    """Requests and records per sending hour and model, on a batch or a stream.
+def hourly_counts(first: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
+    """Requests and records per sending hour and model, from first deliveries.
 
-    A request counts once, in the hour of its sent_at, if its earliest delivery
-    arrived at most ``lateness_hours`` after that hour ended.  Deliveries carry the
-    same sent_at and payload, so filtering deliveries first and then dropping
-    repeats gives the same answer as judging the earliest delivery.  On a
-    stream the watermark trails sent_at by the lateness plus one hour, so a
-    window is emitted once no counted delivery can still arrive, and
-    de-duplication state is dropped with it.
+    ``first`` holds each request once, as its earliest delivery (a batch frame
+    or the first-delivery stream).  A request counts in the hour of that
+    delivery's sent_at if it arrived at most ``lateness_hours`` after the hour
+    ended.  On a stream the watermark trails sent_at by the lateness plus one
+    hour, so a window is emitted once no counted delivery can still arrive and
+    its state is dropped.
     """
     window_start = F.date_trunc("hour", F.col("sent_at"))
-    in_time = F.col("received_at") <= window_start + F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
-    counted = requests.where(in_time)
-    if requests.isStreaming:
-        counted = counted.withWatermark("sent_at", f"{lateness_hours + 1} hours").dropDuplicates(["request_id", "sent_at"])
-    else:
-        counted = counted.dropDuplicates(["request_id", "sent_at"])
+    counted = first.where(F.col("received_at") <= window_start + F.expr(f"INTERVAL {lateness_hours + 1} HOURS"))
+    if first.isStreaming:
+        counted = counted.withWatermark("sent_at", f"{lateness_hours + 1} hours")
     return (
         counted.groupBy(F.window("sent_at", "1 hour").alias("w"), "model_name")
         .agg(F.count(F.lit(1)).cast("long").alias("requests"), F.sum(object_count("payload")).cast("long").alias("records"))
@@ -157,13 +153,18 @@ def hourly_counts(requests: DataFrame, lateness_hours: int = LATENESS_HOURS) ->
 def request_counts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly request and record counts: finished windows from the stream, open ones as of now.
 
-    The stream appends each window once it can no longer change.  Windows still
-    open at the end of the available input are computed from the table with the
-    same rules, so the result covers every hour.
+    The stream reads the first-delivery table and appends each window once it
+    can no longer change.  Windows still open at the end of the available input
+    are computed from the table's earliest deliveries with the same rules, so
+    the result covers every hour.
     """
+    from housewright.plans.scoring import first_deliveries
+
     output, checkpoint = _stream_paths(spark, data_dir, "request_counts_per_hour")
-    _run_to_sink(hourly_counts(request_stream(spark, data_dir)), output, checkpoint)
+    _run_to_sink(hourly_counts(first_delivery_source(spark, data_dir)), output, checkpoint)
     final = spark.read.parquet(output)
     table = spark.read.parquet(table_path(data_dir, SCORE_REQUESTS))
-    still_open = hourly_counts(table).join(final, ["window_start", "model_name"], "left_anti")
+    still_open = hourly_counts(first_deliveries(table).drop("deliveries")).join(
+        final, ["window_start", "model_name"], "left_anti"
+    )
     return final.unionByName(still_open)
