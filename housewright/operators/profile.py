@@ -115,20 +115,20 @@ def profile_top_values(df: DataFrame, k: int = 10, cols: list[str] | None = None
     """The ``k`` most frequent non-null values per column with count and share of all rows."""
     from housewright.operators.ranking import top_k_per_group
 
-    freq = value_frequencies(df, cols)
-    totals = freq.groupBy("column").agg(F.sum("count").alias("_rows"))
-    top = top_k_per_group(
-        freq.where(F.col("value").isNotNull()).drop("position"),
-        ["column"],
-        [F.desc("count"), F.asc("value")],
-        k,
+    freq = (
+        unpivot_values(df, cols)
+        .where(F.col("value").isNotNull())
+        .groupBy("column", "value")
+        .agg(F.count(F.lit(1)).alias("count"))
     )
-    return top.join(totals, "column").select(
+    rows = df.select(F.count(F.lit(1))).scalar()
+    top = top_k_per_group(freq, ["column"], [F.desc("count"), F.asc("value")], k)
+    return top.select(
         "column",
         F.col("rank").cast("int").alias("rank"),
         "value",
         F.col("count").cast("long").alias("count"),
-        (F.col("count") / F.col("_rows")).alias("share"),
+        (F.col("count") / rows).alias("share"),
     )
 
 
