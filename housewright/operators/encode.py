@@ -16,6 +16,8 @@ from housewright.operators.profile import unpivot_values
 from housewright.operators.ranking import ordered_index
 
 MAX_TERMS = 1024
+# Largest number of vector positions whose per-position statistics are broadcast.
+BROADCAST_MAX_POSITIONS = 1_000_000
 
 
 def one_hot_categories(train: DataFrame, cols: list[str]) -> DataFrame:
@@ -126,12 +128,16 @@ def standardize_stats(assembled_train: DataFrame, key: str, m: int, size: int) -
 
     scale is the population deviation, or 1 where it is 0.  The squared
     deviations are summed in a second pass around the mean, which stays
-    accurate where a one-pass sum of squares would cancel.
+    accurate where a one-pass sum of squares would cancel.  The means (one row
+    per position, ``size`` rows at most) are broadcast to that pass when
+    ``size`` is within ``BROADCAST_MAX_POSITIONS``, so a position present in
+    most rows is not a skewed join key; larger vectors use a shuffled join.
     """
     sums = assembled_train.groupBy("position").agg(F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_k"))
     means = sums.select("position", "_k", (F.col("_sum") / F.lit(m)).alias("mean"))
+    means_side = F.broadcast(means) if size <= BROADCAST_MAX_POSITIONS else means
     dev = (
-        assembled_train.join(means, "position")
+        assembled_train.join(means_side, "position")
         .groupBy("position")
         .agg(F.sum((F.col("value") - F.col("mean")) ** 2).alias("_ss"))
     )
