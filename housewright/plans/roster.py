@@ -9,12 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from housewright.functions.slots import filled
 from housewright.operators import features as feat
 from housewright.operators.clean import fill_mode as fill_mode_op
 from housewright.operators.features import resolve_key_conflicts
-from housewright.operators.joins import join_feature_groups as join_groups
-from housewright.operators.joins import join_on_key
 from housewright.operators.sampling import head_rows as head_op
 from housewright.sources.delimited import write_csv
 from housewright.sources.feature_store import (
@@ -87,28 +84,12 @@ def fill_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_appearance_on_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eye-colour and hair-colour projections of labelled rows joined on name."""
-    labelled = roster(spark, data_dir).where(F.col("house").isNotNull())
-    left = labelled.select(F.col("name").alias("Name_e"), filled("eye_colour").alias("eye_colour"))
-    right = labelled.select(F.col("name").alias("_name_b"), filled("hair_colour").alias("hair_colour"))
-    return join_on_key(left, right, "Name_e", "_name_b").select("Name_e", "eye_colour", "hair_colour")
+    return feat.join_appearance(roster(spark, data_dir))
 
 
 def join_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skills, job, loyalty and remaining-column groups of labelled rows glued by name."""
-    from housewright.functions.slots import slot_columns
-
-    labelled = roster(spark, data_dir).where(F.col("house").isNotNull())
-    skills = labelled.select(F.col("name").alias("Name_r"), *slot_columns("skills", "Skills", 3))
-    job = labelled.select(F.col("name").alias("Name_r"), *slot_columns("job", "Job", 3))
-    loyalty = labelled.select(F.col("name").alias("Name_r"), *slot_columns("loyalty", "Loyalty", 4))
-    rest = labelled.select(
-        F.col("name").alias("Name_r"),
-        F.col("house").alias("House"),
-        filled("blood_status").alias("Blood_status"),
-        filled("wand").alias("Wand"),
-    )
-    joined = join_groups([skills, job, loyalty, rest], "Name_r")
-    return joined.select(feat.FULL.columns())
+    return feat.glue_feature_groups(roster(spark, data_dir))
 
 
 def feature_table_name(feature_set: str) -> str:

@@ -60,6 +60,20 @@ def test_full_features_drop_unlabelled_and_null_names(spark, edge):
     assert out.where(F.col("Wand") == "Unknown").count() == 1
 
 
+def test_feature_row_counts_with_and_without_self_joins(spark, edge):
+    from housewright.operators import features as feat
+
+    assert feat.features_full(edge).count() == 8
+    assert feat.features_appearance(edge).count() == 8
+    assert feat.features_lists(edge).count() == 8
+    assert feat.features_for_scoring(edge).count() == 9
+    assert feat.features_for_payload(edge).count() == 9
+    assert feat.glue_feature_groups(edge).count() == 22
+    assert feat.join_appearance(edge).count() == 10
+    unique = edge.where("name IS NULL OR name <> 'twin'")
+    assert feat.glue_feature_groups(unique).count() == feat.features_full(unique).count() == 6
+
+
 def test_key_conflicts_go_to_quarantine(spark, edge):
     keyed = resolve_key_conflicts(build_features(edge, FULL), ["Name_r"])
     assert sorted(r["Name_r"] for r in keyed.rows.collect()) == ["blank", "full", "gap", "long", "short", "spaces"]
