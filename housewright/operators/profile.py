@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from housewright.functions.text import word_count
 
-NUMERIC_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMERIC_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 CATEGORICAL_MAX_DISTINCT = 50
 
 

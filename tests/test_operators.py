@@ -217,3 +217,13 @@ def test_delimited_reader_and_writer(spark, tmp_path):
     assert len(files) == 1
     back = duckdb.sql(f"SELECT * FROM read_csv('{files[0]}', header=true, all_varchar=true, quote='\"', escape='\"', allow_quoted_nulls=false)").fetchall()
     assert sorted(back, key=str) == sorted(rows, key=str)
+
+
+def test_column_kinds(spark):
+    from housewright.operators.profile import profile_columns
+
+    # Made-up values: numbers in several forms, a number with a trailing newline, text and nulls.
+    rows = [("1", "-2.5", "3e5", "7\n", None), ("10", "0.0", "1.5E-3", "8", None)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
+    kinds = {r["column"]: r["kind"] for r in profile_columns(df).collect()}
+    assert kinds == {"a": "numeric", "b": "numeric", "c": "numeric", "d": "categorical", "e": "empty"}
