@@ -55,6 +55,7 @@ from pyspark.sql.utils import AnalysisException
 from housewright.functions.draws import DEFAULT_SEED
 from housewright.functions.text import MODEL_TOKEN
 from housewright.operators.encode import MAX_TERMS, fit_vocabulary
+from housewright.workspace import checkpoint_root
 
 CATEGORY_PREFIX = "v:"
 # Layout version of saved models; bumped when the stage list changes.
@@ -176,8 +177,8 @@ def fit_features(train: DataFrame, spec: ModelSpec = ModelSpec(), key: str = "ro
     features = Pipeline(stages=feature_stages(spec, vocabulary, idf)).fit(train)
     label_map = F.create_map(*[x for i, h in enumerate(labels) for x in (F.lit(h), F.lit(float(i)))])
     encoded = features.transform(train).select("features", label_map[F.col(spec.label)].alias("_label"))
-    if _has_checkpoint_dir(spark):
-        encoded = encoded.checkpoint(eager=True)
+    checkpoint_root(spark)
+    encoded = encoded.checkpoint(eager=True)
     m = encoded.count()
     size = encoded.select("features").head()[0].size if m else 0
     return EncodedTrain(features=features, encoded=encoded, labels=labels, rows=m, size=size, vocabulary=vocab_rows)
@@ -208,10 +209,6 @@ def fit_house_model(train: DataFrame, spec: ModelSpec = ModelSpec(), key: str =
     return fit_tree(fit_features(train, spec, key), spec)
 
 
-def _has_checkpoint_dir(spark: SparkSession) -> bool:
-    return spark.sparkContext._jsc.sc().getCheckpointDir().isDefined()
-
-
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Append ``house_predicted`` (and the model's probability vector) to ``df``."""
     return model.transform(df)

@@ -24,7 +24,7 @@ from housewright.operators.explain import shapley_values
 from housewright.operators.sampling import TEST, TRAIN, VALIDATION, sample_n, stratified_split
 from housewright.operators.sampling import rank_trials as rank_trials_op
 from housewright.sources.tables import TRAINING_SNAPSHOT, TRIAL_RUNS, read_table
-from housewright.workspace import dataset_tag, run_id, work_path
+from housewright.workspace import checkpoint_root, dataset_tag, run_id, work_path
 
 KEY = "row_id"
 LABEL = "house"
@@ -49,6 +49,7 @@ def stored_split(spark: SparkSession, data_dir: str) -> DataFrame:
     The checkpoint lands in the shared checkpoint folder, so later stages read
     stored rows instead of ranking the snapshot again, and lineage stays short.
     """
+    checkpoint_root(spark)
     return snapshot_split(spark, data_dir).checkpoint(eager=True)
 
 

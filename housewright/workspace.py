@@ -20,18 +20,24 @@ _ROOT_NAME = "housewright"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session, set only if missing locally."""
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder named by the session, set only if missing locally.
+
+    Also makes sure the SparkContext checkpoints there, so ``DataFrame.checkpoint``
+    works in every job that calls this first.
+    """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if root:
+        if not current.isDefined():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return str(current.get()).rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     local = tempfile.mkdtemp(prefix="housewright-")
-    spark.sparkContext.setCheckpointDir(local)
+    sc.setCheckpointDir(local)
     return local
 
 
