@@ -161,14 +161,15 @@ def test_stream_quarantine_matches_batch_reasons(spark, sf001):
     assert got == want
 
 
-def test_hourly_counts_match_a_direct_count(spark, sf001):
-    got = {(r["window_start"], r["model_name"]): (r["requests"], r["records"]) for r in streams.request_counts_per_hour(spark, sf001).collect()}
-    rows = spark.read.parquet(f"{sf001}/score_requests.parquet").toPandas()
+def _direct_hourly(rows) -> dict:
+    """Hourly counts by each request's earliest delivery, computed directly in pandas."""
+    import pandas as pd
+
     first = rows.sort_values("received_at").groupby("request_id").head(1)
     want = defaultdict(lambda: [0, 0])
     for r in first.itertuples():
         start = r.sent_at.floor("h")
-        if r.received_at <= start + __import__("pandas").Timedelta(hours=25):
+        if r.received_at <= start + pd.Timedelta(hours=25):
             key = (start.tz_localize(None).to_pydatetime() if start.tzinfo else start.to_pydatetime(), r.model_name)
             want[key][0] += 1
             try:
@@ -177,10 +178,43 @@ def test_hourly_counts_match_a_direct_count(spark, sf001):
                 payload = None
             if isinstance(payload, list) and all(isinstance(x, dict) for x in payload):
                 want[key][1] += len(payload)
-    assert got == {k: tuple(v) for k, v in want.items()}
+    return {k: tuple(v) for k, v in want.items()}
+
+
+def _hourly(df) -> dict:
+    return {(r["window_start"], r["model_name"]): (r["requests"], r["records"]) for r in df.collect()}
+
+
+def test_hourly_counts_match_a_direct_count(spark, sf001):
+    got = _hourly(streams.request_counts_per_hour(spark, sf001))
+    rows = spark.read.parquet(f"{sf001}/score_requests.parquet").toPandas()
+    assert got == _direct_hourly(rows)
     assert streams.request_counts_per_hour(spark, sf001).count() == len(got)
 
 
+def test_streams_resume_when_more_requests_arrive(spark, sf001, tmp_path):
+    data = str(tmp_path / "data")
+    requests = spark.read.parquet(f"{sf001}/score_requests.parquet")
+    spark.read.parquet(f"{sf001}/training_snapshot.parquet").write.parquet(f"{data}/training_snapshot.parquet")
+    times = sorted(r[0] for r in requests.select("received_at").collect())
+    cut = times[len(times) // 2]
+    requests.where(F.col("received_at") <= F.lit(cut)).write.parquet(f"{data}/score_requests.parquet")
+    early_scores = _score_rows(streams.stream_score_requests(spark, data))
+    early_hours = _hourly(streams.request_counts_per_hour(spark, data))
+    requests.where(F.col("received_at") > F.lit(cut)).write.mode("append").parquet(f"{data}/score_requests.parquet")
+    scores = _score_rows(streams.stream_score_requests(spark, data))
+    hours = _hourly(streams.request_counts_per_hour(spark, data))
+    assert set(early_scores) <= set(scores)
+    assert scores == _score_rows(scoring.score_request_payloads(spark, data))
+    assert hours == _direct_hourly(requests.toPandas())
+    assert early_hours != hours
+    quarantine = {r["request_id"]: r["reason"] for r in streams.stream_request_quarantine(spark, data).collect()}
+    from housewright.sources.payloads import check_payloads
+
+    first = scoring.dedupe_request_retries(spark, data)
+    assert quarantine == {r["request_id"]: r["reason"] for r in check_payloads(first).where("reason IS NOT NULL").collect()}
+
+
 def test_feature_tables_keep_keys_and_description(spark, sf001):
     first = roster.describe_feature_tables(spark, sf001).collect()
     roster.publish_full_feature_table(spark, sf001)
