@@ -21,7 +21,7 @@ from housewright.sources.feature_store import (
     read_feature_table,
 )
 from housewright.sources.tables import ROSTER, read_table
-from housewright.workspace import dataset_tag, run_id, work_path
+from housewright.workspace import checkpoint_root, dataset_tag, run_id, work_path
 
 FEATURE_DATABASE = "roster_features"
 
@@ -104,15 +104,17 @@ def publish_feature_set(spark: SparkSession, data_dir: str, feature_set: str) ->
     """Build a feature set, quarantine key conflicts, and publish it as a keyed table.
 
     The table is created (with its database) if absent, then overwritten with
-    the new rows; conflicting rows are written to a quarantine folder.  Returns
-    the rows as stored.
+    the new rows; conflicting rows are written to a quarantine folder.  The
+    distinct feature rows are checkpointed once and feed the table, the
+    quarantine and the key check.  Returns the rows as stored.
     """
     table, key, description, builder = FEATURE_SETS[feature_set]
     name = f"{FEATURE_DATABASE}.{table}"
     tag = dataset_tag(data_dir)
     root = work_path(spark, "feature_tables", tag, table)
-    rows = builder(roster(spark, data_dir))
-    keyed = resolve_key_conflicts(rows, [key])
+    checkpoint_root(spark)
+    rows = builder(roster(spark, data_dir)).distinct().checkpoint(eager=True)
+    keyed = resolve_key_conflicts(rows, [key], distinct=True)
     run = run_id()
     keyed.conflicts.write.parquet(work_path(spark, "quarantine", "feature_tables", tag, table, f"run={run}"))
     if spark.catalog.tableExists(name):
