@@ -195,7 +195,7 @@ def train_house_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted, _, _ = train_and_save(spark, data_dir)
     held_out = snapshot_split(spark, data_dir).where(F.col("split").isin(VALIDATION, TEST))
     scored = scored_rows(fitted.model, fitted.labels, held_out, ["split", F.col(LABEL).alias("actual")])
-    return evaluation_metrics(scored)
+    return evaluation_metrics(scored.checkpoint(eager=True))
 
 
 def predict_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
