@@ -43,13 +43,24 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """A table of the input folder as a file stream; new files are picked up as they land."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(data_dir.rstrip("/"))
-    )
+    """A table of the input folder as a file stream; new files are picked up as they land.
+
+    A table stored as a folder streams its files; a table stored as a single
+    file streams that file by name from the input folder.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schema)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
 
 def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:

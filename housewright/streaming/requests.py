@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from housewright.operators.model import PREDICTION_COL
 from housewright.sources.payloads import check_payloads, explode_records, object_count
-from housewright.sources.tables import SCORE_REQUEST_SCHEMA, SCORE_REQUESTS, table_path
+from housewright.sources.tables import SCORE_REQUEST_SCHEMA, SCORE_REQUESTS, read_table_stream, table_path
 from housewright.workspace import dataset_tag, work_path
 
 # Layout version of stream checkpoints; bumped when a query's plan changes.
@@ -35,20 +35,9 @@ STREAM_FORMAT = "4"
 LATENESS_HOURS = 24
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
 def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request table as a file stream (a folder of files, or one file by name)."""
-    path = table_path(data_dir, SCORE_REQUESTS)
-    reader = spark.readStream.schema(SCORE_REQUEST_SCHEMA)
-    if _is_dir(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{SCORE_REQUESTS}.parquet").parquet(data_dir.rstrip("/"))
+    """The request table as a file stream."""
+    return read_table_stream(spark, data_dir, SCORE_REQUESTS, SCORE_REQUEST_SCHEMA)
 
 
 def _stream_paths(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:

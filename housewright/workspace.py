@@ -55,10 +55,3 @@ def run_id() -> str:
     """A sortable id for one run: UTC time, then a random suffix."""
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that holds it (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))

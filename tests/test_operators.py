@@ -227,3 +227,20 @@ def test_column_kinds(spark):
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
     kinds = {r["column"]: r["kind"] for r in profile_columns(df).collect()}
     assert kinds == {"a": "numeric", "b": "numeric", "c": "numeric", "d": "categorical", "e": "empty"}
+
+
+def test_cleaning_operators(spark):
+    from housewright.operators.clean import (
+        drop_columns, drop_null_rows, fill_constant, select_model_inputs, select_rename,
+    )
+
+    # Made-up rows with a column name holding a space and nulls to fill.
+    df = spark.createDataFrame([("a", None, "x"), (None, "b", "y")], "`Blood status` string, house string, extra string")
+    renamed = select_rename(df, {"Blood status": "Blood_status", "house": "House"})
+    assert renamed.columns == ["Blood_status", "House"]
+    assert drop_columns(df, ["extra"]).columns == ["Blood status", "house"]
+    assert drop_null_rows(renamed, ["House"]).count() == 1
+    assert sorted(fill_constant(renamed, ["Blood_status"]).collect(), key=str) == sorted(
+        [("a", None), ("unknown", "b")], key=str
+    )
+    assert select_model_inputs(df, ["extra"], label="house").columns == ["extra", "house"]
