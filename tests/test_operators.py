@@ -116,6 +116,9 @@ def test_split_is_exact_and_independent_of_partitioning(spark):
     one = {r["row_id"]: r["split"] for r in stratified_split(df.coalesce(1), "house", "row_id").collect()}
     many = {r["row_id"]: r["split"] for r in stratified_split(df.repartition(7), "house", "row_id").collect()}
     assert one == many and len(one) == 300
+    for digits in (1, 3, 4):
+        other = {r["row_id"]: r["split"] for r in stratified_split(df, "house", "row_id", prefix_len=digits).collect()}
+        assert other == one
     for house, n in (("A", 200), ("B", 100)):
         ids = [i for i, h in rows if h == house]
         train = sum(1 for i in ids if one[i] == "train")
@@ -244,3 +247,11 @@ def test_cleaning_operators(spark):
         [("a", None), ("unknown", "b")], key=str
     )
     assert select_model_inputs(df, ["extra"], label="house").columns == ["extra", "house"]
+
+
+def test_split_bucket_digits_grow_with_rows():
+    from housewright.operators.sampling import bucket_digits
+
+    assert bucket_digits(9_000) == 2 and bucket_digits(10**8) == 2
+    assert bucket_digits(10**10) == 4 and bucket_digits(10**11) == 5
+    assert bucket_digits(10**20) == 8
