@@ -121,7 +121,10 @@ def publish_feature_set(spark: SparkSession, data_dir: str, feature_set: str) ->
         info = describe_feature_table(spark, name)
         if not _in_root(info.location, root):
             spark.sql(f"DROP TABLE {name}")
-    create_feature_table(spark, name, _columns_ddl(keyed.rows), [key], description, root)
+    create_feature_table(
+        spark, name, _columns_ddl(keyed.rows), [key], description, root,
+        database_location=work_path(spark, "feature_tables", "_databases", FEATURE_DATABASE),
+    )
     overwrite_feature_table(spark, keyed.rows, name, root)
     if feature_set == "lists":
         export = work_path(spark, "exports", tag, "list_features", f"run={run}")

@@ -64,15 +64,18 @@ def create_feature_table(
     keys: list[str],
     description: str,
     root: str,
+    database_location: str | None = None,
 ) -> None:
     """Create the database if absent, then the keyed, described table if absent.
 
     ``schema`` is a DDL column list; ``root`` is the folder that holds the
-    table's versions.
+    table's versions; ``database_location`` places a new database (otherwise
+    the session's warehouse folder is used).
     """
     database = name.split(".")[0] if "." in name else None
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        where = f" LOCATION {_sql_string(database_location)}" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     if table_exists(spark, name):
         return
     spark.sql(
