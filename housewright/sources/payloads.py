@@ -52,11 +52,7 @@ def payload_elements(payload: str | Column) -> Column:
     return F.try_variant_get(F.try_parse_json(_col(payload)), "$", "array<variant>")
 
 
-def payload_reason(payload: str | Column, fields: list[str] = PAYLOAD_FIELDS) -> Column:
-    """Why a payload cannot be scored, or null for a valid one (``[]`` is valid)."""
-    p = _col(payload)
-    parsed = F.try_parse_json(p)
-    elements = F.try_variant_get(parsed, "$", "array<variant>")
+def _reason(p: Column, parsed: Column, elements: Column, fields: list[str]) -> Column:
     return (
         F.when(p.isNull(), F.lit(REASON_NULL))
         .when(parsed.isNull(), F.lit(REASON_NOT_JSON))
@@ -65,6 +61,13 @@ def payload_reason(payload: str | Column, fields: list[str] = PAYLOAD_FIELDS) ->
     )
 
 
+def payload_reason(payload: str | Column, fields: list[str] = PAYLOAD_FIELDS) -> Column:
+    """Why a payload cannot be scored, or null for a valid one (``[]`` is valid)."""
+    p = _col(payload)
+    parsed = F.try_parse_json(p)
+    return _reason(p, parsed, F.try_variant_get(parsed, "$", "array<variant>"), fields)
+
+
 def object_count(payload: str | Column) -> Column:
     """Number of elements of a payload that is a JSON array of objects, else 0."""
     elements = payload_elements(payload)
@@ -73,9 +76,18 @@ def object_count(payload: str | Column) -> Column:
     ).otherwise(F.lit(0))
 
 
+def _parsed(df: DataFrame, column: str, fields: list[str]) -> DataFrame:
+    """Parse each payload once: the parsed value, its elements and its reason side by side."""
+    with_value = df.withColumn("_parsed", F.try_parse_json(F.col(column)))
+    with_elements = with_value.withColumn("_elements", F.try_variant_get("_parsed", "$", "array<variant>"))
+    return with_elements.withColumn(
+        "reason", _reason(F.col(column), F.col("_parsed"), F.col("_elements"), fields)
+    )
+
+
 def check_payloads(df: DataFrame, column: str = "payload", fields: list[str] = PAYLOAD_FIELDS) -> DataFrame:
     """Add ``reason`` (null when valid) to every row."""
-    return df.withColumn("reason", payload_reason(column, fields))
+    return _parsed(df, column, fields).drop("_parsed", "_elements")
 
 
 def explode_records(
@@ -85,10 +97,12 @@ def explode_records(
 
     Rows whose payload is invalid give nothing; use :func:`check_payloads` to
     route them to a quarantine.  Values are exactly as decoded: untrimmed, with
-    escapes resolved.
+    escapes resolved.  Each payload is parsed once: invalid payloads explode an
+    empty array instead of being filtered, so no filter re-parses them.
     """
-    valid = df.where(payload_reason(column, fields).isNull())
-    exploded = valid.select(*keys, F.posexplode(payload_elements(column)).alias("record_index", "_record"))
+    checked = _parsed(df, column, fields)
+    records = F.when(F.col("reason").isNull(), F.col("_elements")).otherwise(F.array().cast("array<variant>"))
+    exploded = checked.select(*keys, F.posexplode(records).alias("record_index", "_record"))
     return exploded.select(
         *keys,
         F.col("record_index").cast("int").alias("record_index"),

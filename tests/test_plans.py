@@ -39,3 +39,13 @@ def test_word_counts_shuffle_once(spark, sf001):
 
     plan = _plan(profiling.profile_word_counts(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_payloads_are_parsed_once_per_row(spark, sf001):
+    from housewright.sources.payloads import explode_records
+
+    df = spark.read.parquet(f"{sf001}/score_requests.parquet")
+    plan = explode_records(df, ["request_id"])._jdf.queryExecution().executedPlan()
+    text = plan.toString()
+    assert "Filter" not in text
+    assert text.count("try_parse_json") + text.count("parse_json(") <= 1
