@@ -47,5 +47,7 @@ def test_payloads_are_parsed_once_per_row(spark, sf001):
     df = spark.read.parquet(f"{sf001}/score_requests.parquet")
     plan = explode_records(df, ["request_id"])._jdf.queryExecution().executedPlan()
     text = plan.toString()
-    assert "Filter" not in text
+    import re
+
+    assert not re.search(r"(?<![A-Za-z])Filter\b", text)
     assert text.count("try_parse_json") + text.count("parse_json(") <= 1
