@@ -434,36 +434,28 @@ def profile_alerts(
 def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: exact missing count, HyperLogLog++ distinct estimate and kind.
 
-    One aggregation with no shuffle of values.  kind is 'numeric' for numeric
-    types; string columns are 'empty', 'categorical' (estimate at most 50) or
-    'text'.
+    Columns are unpivoted and aggregated per column, so each group carries one
+    sketch (a sketch at 1% error is about 1,600 words; many of them side by side
+    in one aggregation row are slow).  kind is 'numeric' for numeric types;
+    string columns are 'empty', 'categorical' (estimate at most 50) or 'text'.
     """
     numeric = {"tinyint", "smallint", "int", "bigint", "float", "double"}
     types = dict(df.dtypes)
-    aggs = []
-    for c in df.columns:
-        aggs += [
-            F.count_if(F.col(f"`{c}`").isNull()).alias(f"m_{c}"),
-            F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"d_{c}"),
-        ]
-    sums = df.agg(*aggs)
-    rows = []
-    for pos, c in enumerate(df.columns, start=1):
-        d = F.col(f"d_{c}")
-        if types[c] in numeric or types[c].startswith("decimal"):
-            kind = F.lit("numeric")
-        else:
-            kind = F.when(d == 0, "empty").when(d <= CATEGORICAL_MAX_DISTINCT, "categorical").otherwise("text")
-        rows.append(
-            F.struct(
-                F.lit(c).alias("column"),
-                F.lit(pos).alias("position"),
-                F.col(f"m_{c}").cast("long").alias("missing"),
-                d.cast("long").alias("distinct_approx"),
-                kind.alias("kind"),
-            )
-        )
-    return sums.select(F.inline(F.array(*rows)))
+    is_numeric = F.create_map(
+        *[x for c in df.columns for x in (F.lit(c), F.lit(types[c] in numeric or types[c].startswith("decimal")))]
+    )
+    stats = unpivot_values(df).groupBy("column", "position").agg(
+        F.count_if(F.col("value").isNull()).cast("long").alias("missing"),
+        F.approx_count_distinct("value", rsd).cast("long").alias("distinct_approx"),
+    )
+    d = F.col("distinct_approx")
+    kind = (
+        F.when(is_numeric[F.col("column")], F.lit("numeric"))
+        .when(d == 0, "empty")
+        .when(d <= CATEGORICAL_MAX_DISTINCT, "categorical")
+        .otherwise("text")
+    )
+    return stats.select("column", F.col("position").cast("int").alias("position"), "missing", "distinct_approx", kind.alias("kind"))
 
 
 def rsd_for_tolerance(tolerance: float) -> float:
