@@ -44,6 +44,21 @@ def profile_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.profile_word_counts(lines, "sentence", words("sentence"))
 
 
+def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and word statistics of every roster column's non-null values."""
+    df = read_table(spark, data_dir, ROSTER)
+    return P.profile_text(df, df.columns).select(
+        "column",
+        F.col("position").cast("int").alias("position"),
+        F.col("values").cast("long").alias("values"),
+        "min_length",
+        "max_length",
+        "mean_length",
+        "mean_words",
+        F.col("empty").cast("long").alias("empty"),
+    )
+
+
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.profile_numeric(read_table(spark, data_dir, TRIAL_RUNS), TRIAL_NUMERIC).drop("position")
 
