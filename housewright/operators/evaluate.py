@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from housewright.operators.ranking import count_before
 
 EPS_LOG_LOSS = 1e-15
+# Fixed-width bins of [0, 1] that order probability scores for running counts.
+SCORE_BINS = 1024
 
 
 def _metrics_long(df: DataFrame, by: str, names: list[str]) -> DataFrame:
@@ -94,7 +96,8 @@ def roc_auc_ovo(scored: DataFrame, by: str = "split", actual: str = "actual", pr
     merged = pos.select(by, "h", "b", "v", "pos", "neg").unionByName(neg).groupBy(by, "h", "b", "v").agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
-    merged = count_before(merged, [by, "h", "b"], "v", "neg", out_col="neg_below")
+    score_bin = F.least(F.floor(F.col("v") * SCORE_BINS), F.lit(SCORE_BINS - 1))
+    merged = count_before(merged, [by, "h", "b"], "v", "neg", out_col="neg_below", bucket=score_bin)
     u = F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))
     pair_dir = merged.groupBy(by, "h", "b").agg(
         F.sum(u).alias("u"), F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg")

@@ -86,16 +86,21 @@ def count_before(
     descending: bool = False,
     buckets: int = 64,
     out_col: str = "_before",
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add the total ``count_col`` of rows in the same group with a smaller value
     (larger, when ``descending``).
 
     ``df`` holds each (group, value) once.  Values are cut into ``buckets`` ranges
-    at approximate quantiles of the group; running sums are taken within each
-    range and shifted by the totals of the earlier ranges.  The quantiles only
-    balance the work: the counts are exact whatever they are, and no window ever
-    holds a whole group.
+    at approximate quantiles of the group (or by ``bucket``, any expression that
+    does not decrease as the value grows, e.g. fixed-width bins of a bounded
+    score); running sums are taken within each range and shifted by the totals
+    of the earlier ranges.  The ranges only balance the work: the counts are
+    exact whatever they are, and no window ever holds a whole group.
     """
+    if bucket is not None:
+        order_key = -bucket if descending else bucket
+        return _count_before_in(df.withColumn("_bucket", order_key), group_cols, value_col, count_col, descending, out_col)
     probs = [i / buckets for i in range(1, buckets)]
     v = F.col(value_col)
     cut_points = F.percentile_approx(v, probs, 10000).alias("_bounds")
@@ -108,6 +113,12 @@ def count_before(
     else:
         bucket = F.size(F.filter("_bounds", lambda b: b < v))
     keyed = keyed.withColumn("_bucket", bucket).drop("_bounds")
+    return _count_before_in(keyed, group_cols, value_col, count_col, descending, out_col)
+
+
+def _count_before_in(
+    keyed: DataFrame, group_cols: list[str], value_col: str, count_col: str, descending: bool, out_col: str
+) -> DataFrame:
     order = F.desc(value_col) if descending else F.asc(value_col)
     local = Window.partitionBy(*group_cols, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranked = keyed.withColumn("_local", F.coalesce(F.sum(count_col).over(local), F.lit(0)))

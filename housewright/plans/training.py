@@ -192,8 +192,9 @@ def evaluation_metrics(scored: DataFrame) -> DataFrame:
 
 def train_house_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the classifier on the training split, save it, and report validation and test metrics."""
-    fitted, _, _ = train_and_save(spark, data_dir)
-    held_out = snapshot_split(spark, data_dir).where(F.col("split").isin(VALIDATION, TEST))
+    fitted, _, run = train_and_save(spark, data_dir)
+    split = spark.read.parquet(f"{model_root(spark, data_dir)}/runs/{run}/splits")
+    held_out = split.where(F.col("split").isin(VALIDATION, TEST))
     scored = scored_rows(fitted.model, fitted.labels, held_out, ["split", F.col(LABEL).alias("actual")])
     return evaluation_metrics(scored.checkpoint(eager=True))
 
@@ -264,16 +265,22 @@ def baseline_house_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stored_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-level rule scores checkpointed once; the metric jobs read them several times."""
+    checkpoint_root(spark)
+    return baseline_scores(spark, data_dir).checkpoint(eager=True)
+
+
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.classification_metrics(baseline_scores(spark, data_dir))
+    return V.classification_metrics(_stored_baseline_scores(spark, data_dir))
 
 
 def roc_auc_one_vs_one(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.roc_auc_ovo(baseline_scores(spark, data_dir))
+    return V.roc_auc_ovo(_stored_baseline_scores(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = baseline_scores(spark, data_dir)
+    scored = _stored_baseline_scores(spark, data_dir)
     houses = M.class_labels(snapshot(spark, data_dir), LABEL)
     return V.confusion_matrix(scored, houses)
 
