@@ -1,9 +1,9 @@
 """Structured Streaming jobs over scoring requests.
 
 Requests are read as a file stream of the request table.  First deliveries
-are kept by one stateful query in a durable table that the quarantine and the
-scorer read as streams.  Each job writes to a
-file sink with a checkpoint under the shared work folder: the sink's commit
+are kept by one stateful query in a durable table that the quarantine, the
+scorer and the hourly counts read as streams.  Each job writes to a file sink
+with a checkpoint under the shared work folder: the sink's commit
 log and the checkpointed state make output exactly-once, and a job restarted
 after a stop resumes from its checkpoint without losing or repeating rows.
 Each function runs its query over everything available (``availableNow``)
@@ -83,8 +83,9 @@ def first_delivery_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """First deliveries of requests as a stream, kept in a durable table.
 
     One streaming query keeps per-request state and appends each request's first
-    delivery to a file-sink table; the quarantine and the scorer read that table
-    as a stream of committed files, so the state is kept once for both.
+    delivery to a file-sink table; the quarantine, the scorer and the hourly
+    counts read that table as a stream of committed files, so the state is kept
+    once for all of them.
     """
     output, checkpoint = _stream_paths(spark, data_dir, "first_deliveries")
     _run_to_sink(first_delivery_stream(request_stream(spark, data_dir)), output, checkpoint)
