@@ -255,3 +255,34 @@ def test_split_bucket_digits_grow_with_rows():
     assert bucket_digits(9_000) == 2 and bucket_digits(10**8) == 2
     assert bucket_digits(10**10) == 4 and bucket_digits(10**11) == 5
     assert bucket_digits(10**20) == 8
+
+
+def test_feature_store_rejects_repeated_keys_and_keeps_the_old_version(spark, tmp_path):
+    from housewright.sources.feature_store import (
+        KeyViolation, create_feature_table, describe_feature_table, overwrite_feature_table, read_feature_table,
+    )
+
+    root = str(tmp_path / "table")
+    name = "store_check.items"
+    good = spark.createDataFrame([("a", "1"), ("b", "2")], "k string, v string")
+    create_feature_table(spark, name, "k string, v string", ["k"], "Items by key.", root, str(tmp_path / "db"))
+    overwrite_feature_table(spark, good, name, root)
+    bad = spark.createDataFrame([("a", "1"), ("a", "3")], "k string, v string")
+    with pytest.raises(KeyViolation):
+        overwrite_feature_table(spark, bad, name, root)
+    assert sorted(tuple(r) for r in read_feature_table(spark, name).collect()) == [("a", "1"), ("b", "2")]
+    info = describe_feature_table(spark, name)
+    assert info.primary_keys == ["k"] and info.description == "Items by key."
+    overwrite_feature_table(spark, spark.createDataFrame([("c", "9")], "k string, v string"), name, root)
+    assert [tuple(r) for r in read_feature_table(spark, name).collect()] == [("c", "9")]
+    assert describe_feature_table(spark, name).description == "Items by key."
+
+
+def test_fill_mode_ties_and_all_null_columns(spark):
+    from housewright.operators.clean import fill_mode
+
+    # Made-up rows: a tie between "b" and "a" (smallest wins), a case variant, an all-null column.
+    rows = [("b", None), ("a", None), ("B", None), (None, None), ("b", None), ("a", None)]
+    out = fill_mode(spark.createDataFrame(rows, "c string, e string"), ["c", "e"]).collect()
+    assert [r["c"] for r in out] == ["b", "a", "B", "a", "b", "a"]
+    assert all(r["e"] is None for r in out)
