@@ -101,13 +101,14 @@ def count_before(
     if bucket is not None:
         order_key = -bucket if descending else bucket
         return _count_before_in(df.withColumn("_bucket", order_key), group_cols, value_col, count_col, descending, out_col)
+    if not group_cols:
+        whole = df.withColumn("_whole", F.lit(0))
+        out = count_before(whole, ["_whole"], value_col, count_col, descending, buckets, out_col)
+        return out.drop("_whole")
     probs = [i / buckets for i in range(1, buckets)]
     v = F.col(value_col)
     cut_points = F.percentile_approx(v, probs, 10000).alias("_bounds")
-    if group_cols:
-        keyed = df.join(df.groupBy(*group_cols).agg(cut_points), group_cols)
-    else:
-        keyed = df.withColumn("_bounds", df.agg(cut_points).scalar())
+    keyed = df.join(df.groupBy(*group_cols).agg(cut_points), group_cols)
     if descending:
         bucket = F.size(F.filter("_bounds", lambda b: b > v))
     else:

@@ -286,3 +286,32 @@ def test_fill_mode_ties_and_all_null_columns(spark):
     out = fill_mode(spark.createDataFrame(rows, "c string, e string"), ["c", "e"]).collect()
     assert [r["c"] for r in out] == ["b", "a", "B", "a", "b", "a"]
     assert all(r["e"] is None for r in out)
+
+
+def test_count_before_matches_brute_force(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from housewright.operators.ranking import count_before, rank_desc
+
+    rng = random.Random(7)
+    rows = [(g, round(rng.random(), 2), rng.randint(1, 5)) for g in ("x", "y") for _ in range(300)]
+    distinct = {}
+    for g, v, c in rows:
+        distinct[(g, v)] = distinct.get((g, v), 0) + c
+    df = spark.createDataFrame([(g, v, c) for (g, v), c in distinct.items()], "g string, v double, c long")
+
+    def brute(g, v, desc):
+        return sum(c for (h, w), c in distinct.items() if h == g and ((w > v) if desc else (w < v)))
+
+    for desc in (False, True):
+        got = {(r["g"], r["v"]): r["_before"] for r in count_before(df, ["g"], "v", "c", descending=desc, buckets=8).collect()}
+        assert got == {(g, v): brute(g, v, desc) for g, v in distinct}
+    binned = count_before(df, ["g"], "v", "c", bucket=F.floor(F.col("v") * 16))
+    assert {(r["g"], r["v"]): r["_before"] for r in binned.collect()} == {(g, v): brute(g, v, False) for g, v in distinct}
+    ungrouped = count_before(df.where("g = 'x'").drop("g"), [], "v", "c", buckets=5)
+    assert {r["v"]: r["_before"] for r in ungrouped.collect()} == {v: brute("x", v, False) for g, v in distinct if g == "x"}
+    ranks = {r["v"]: r["rank"] for r in rank_desc(df.where("g = 'y'"), "v").collect()}
+    ys = sorted({v for g, v in distinct if g == "y"}, reverse=True)
+    assert ranks == {v: 1 + sum(1 for w in ys if w > v) for v in ys}
