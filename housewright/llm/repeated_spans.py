@@ -37,13 +37,8 @@ def _edges(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return starts, mixed(span_hashes(hashes, starts, starts + window)).view(np.int64), lowest[starts].view(np.int64)
 
 
-def _lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
-    """An array of ``n`` lists from values sorted by row."""
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n + 1)), pa.int32()), pa.array(values, pa.int64()))
-
-
 def _different(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different values of each row, sorted by row."""
+    """Different values of each row, and their rows."""
     order = np.lexsort((values, rows))
     values, rows = values[order], rows[order]
     new = np.ones(len(values), bool)
@@ -52,28 +47,30 @@ def _different(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _marks(window: int):
-    @F.arrow_udf("array<bigint>")
-    def marks(texts: pa.Array) -> pa.Array:
-        out = []
-        for words in find_words(texts):
-            starts, _, lowest = _edges(words, window)
-            out.append(_lists(*_different(lowest, words.doc[starts]), len(words.first)))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
+    """Emit each text's id with the different k-gram hashes that stand for its windows."""
+
+    def marks(batches):
+        for batch in batches:
+            for words in find_words(batch.column("text")):
+                starts, _, lowest = _edges(words, window)
+                mark, row = _different(lowest, words.doc[starts])
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row + words.rows.start)), pa.array(mark)], ["id", "mark"])
 
     return marks
 
 
 def _shared_edges(window: int):
-    @F.arrow_udf("array<bigint>")
-    def shared_edges(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        out = []
-        for words in find_words(texts):
-            starts, edges, lowest = _edges(words, window)
-            rows = words.doc[starts]
-            own = marks[words.rows.start : words.rows.stop]
-            shared = _is_listed(lowest, rows, own)
-            out.append(_lists(*_different(edges[shared], rows[shared]), len(words.first)))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
+    """Emit each text's id with its different windows that one of its ``marks`` stands for."""
+
+    def shared_edges(batches):
+        for batch in batches:
+            batch = batch.filter(batch.column("marks").is_valid())
+            for words in find_words(batch.column("text")):
+                starts, edges, lowest = _edges(words, window)
+                rows = words.doc[starts]
+                shared = _is_listed(lowest, rows, batch.column("marks")[words.rows.start : words.rows.stop])
+                edge, row = _different(edges[shared], rows[shared])
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row + words.rows.start)), pa.array(edge)], ["id", "edge"])
 
     return shared_edges
 
@@ -128,16 +125,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
+    kind = rows.schema["id"].dataType.simpleString()
+
     # A window's lowest k-gram stands for it: only windows whose k-gram other documents have too can repeat.
-    marks = rows.where("id is not null").select("id", F.explode(_marks(window)("text")).alias("mark")).repartition("mark")
+    marks = rows.where("id is not null").mapInArrow(_marks(window), f"id {kind}, mark bigint")
+    marks = marks.where("id is not null and mark is not null").repartition("mark")
     known = marks.groupBy("mark").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("mark")
     shared = store(marks.join(known, "mark").groupBy("id").agg(F.collect_set("mark").alias("marks")), "shared_marks")
 
-    texts = rows.join(shared, "id", "left").select("id", "text", _shared_edges(window)("text", "marks").alias("edges"))
-    edges = texts.select("id", F.explode("edges").alias("edge")).repartition("edge")
+    # Windows are both counted and looked up; with the same filters on both ways Spark makes and deals them out once.
+    # Both left joins deal the texts out by id in the same way, so Spark does it once.
+    edges = rows.join(shared, "id", "left").select("id", "text", "marks").mapInArrow(_shared_edges(window), f"id {kind}, edge bigint")
+    edges = edges.where("id is not null and edge is not null").repartition("edge")
     first = edges.groupBy("edge").agg(F.min("id").alias("first"))
     later = edges.join(first, "edge").where("first < id").groupBy("id").agg(F.collect_set("edge").alias("repeated"))
-    return texts.join(later, "id", "left").select("id", _without(window)("text", "repeated").alias("r")).select("id", "r.*")
+    return rows.join(later, "id", "left").select("id", _without(window)("text", "repeated").alias("r")).select("id", "r.*")
 
 
 def remaining_word_digests(docs: DataFrame) -> DataFrame:

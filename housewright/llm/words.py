@@ -8,8 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text worked on at once; one longer text is still taken whole.
-CHUNK_BYTES = 4 << 20
+# Bytes of text worked on at once, few enough for the processor's cache; one longer text is still taken whole.
+CHUNK_BYTES = 256 << 10
 
 _rng = np.random.default_rng(7)
 _BYTE_VALUES = _rng.integers(1, 2**64, 256, dtype=np.uint64)
