@@ -45,9 +45,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's tokens and the bytes of its text that they stand for, as packed 32-bit integers."""
+    """Each document's tokens and where in its text each one's bytes end, as packed 32-bit integers."""
     tokens = sentencepiece_spans.encode_with_spans("text")
-    return docs.select("doc_id", "lang", "source", tokens.alias("t")).select("doc_id", "lang", "source", "t.n_tokens", "t.ids", "t.starts", "t.ends")
+    return docs.select("doc_id", "lang", "source", tokens.alias("t")).select("doc_id", "lang", "source", "t.n_tokens", "t.ids", "t.ends")
 
 
 STAGES = [

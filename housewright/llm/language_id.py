@@ -181,15 +181,13 @@ def fit_language_model(
 
     Documents are drawn by a hash of their id, then different (language, word)
     pairs of their whole texts by a hash.  Languages weigh the same however
-    common they are.  Rows with a null text or language are left out; without
+    common they are.  Rows with a null id, text or language are left out; without
     any, the model answers ``und`` to everything.
     """
-    drawn = (
-        docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-        .select(F.xxhash64(F.col(id_col)).alias("draw"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-        .orderBy("draw", "lang", F.xxhash64("text"))
-        .limit(max_docs)
-    )
+    rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
+    rows = rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    drawn = rows.select("id").orderBy(F.xxhash64("id"), "id").limit(max_docs).distinct()
+    drawn = rows.join(F.broadcast(drawn), "id")  # at most ``max_docs`` ids
     word = F.explode(F.split("text", "[\\x20\\x09-\\x0D]+")).alias("word")
     words = drawn.select("lang", word).where("word != ''").groupBy("lang", "word").count()
     rows = words.orderBy(F.xxhash64("lang", "word"), "lang", "word").limit(max_words).collect()

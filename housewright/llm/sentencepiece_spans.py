@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -96,13 +97,12 @@ class SpanEncoder:
         repeats = np.where(np.frombuffer(normal, np.uint8) == 0x20, 3, 1)
         return np.concatenate([np.zeros(3, np.int64), np.repeat(source, repeats), [len(data)]])
 
-    def spans(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First byte and end of the part of ``text`` that each piece stands for; markers are empty."""
-        source = self.source_bytes(text)
-        ends = np.cumsum(self.lengths[ids])
+    def ends(self, text: str, ids: np.ndarray) -> np.ndarray:
+        """Where in the bytes of ``text`` the part that each piece stands for ends, and the next one's starts."""
+        source, ends = self.source_bytes(text), np.cumsum(self.lengths[ids])
         if ends[-1] != len(source) - 1:
             raise ValueError("the pieces don't cover the normalised text")
-        return source[ends - self.lengths[ids]], source[ends]
+        return source[ends]
 
 
 @cache
@@ -111,42 +111,45 @@ def _encoder(path: str) -> SpanEncoder:
 
 
 def _encode(model: str):
-    @F.arrow_udf("n_tokens bigint, ids binary, starts binary, ends binary, decoded string")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder, out = _encoder(model), []
-        for group in _groups([text.as_py() or "" for text in texts]):
-            tokens = encoder.pieces.encode(group, add_bos=True, add_eos=True, num_threads=1)
+    kinds = {"n_tokens": pa.int64(), "ids": pa.binary(), "ends": pa.binary(), "decoded": pa.string()}
+
+    @F.arrow_udf("n_tokens bigint, ids binary, ends binary, decoded string")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(model)
+        for group in _groups(batches):
+            tokens, rows = encoder.pieces.encode(group, add_bos=True, add_eos=True, num_threads=1), []
             for text, ids, decoded in zip(group, tokens, encoder.pieces.decode(tokens), strict=True):
                 ids = np.array(ids, "<u4")
-                starts, ends = encoder.spans(text, ids)
-                out.append((len(ids), ids.tobytes(), starts.astype("<u4").tobytes(), ends.astype("<u4").tobytes(), decoded))
-        kinds = {"n_tokens": pa.int64(), "ids": pa.binary(), "starts": pa.binary(), "ends": pa.binary(), "decoded": pa.string()}
-        columns = list(zip(*out, strict=True)) or [()] * len(kinds)
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], list(kinds))
+                rows.append((len(ids), ids.tobytes(), encoder.ends(text, ids).astype("<u4").tobytes(), decoded))
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds.values(), strict=True)]
+            yield pa.StructArray.from_arrays(columns, list(kinds))
 
     return encode
 
 
-def _groups(texts: list[str]):
-    group, chars = [], 0
-    for text in texts:
-        if group and (len(group) == _TEXTS or chars + len(text) > _CHARS):
+def _groups(batches: Iterable[pa.Array]) -> Iterator[list[str]]:
+    for texts in batches:
+        group, chars = [], 0
+        for text in texts:
+            text = text.as_py() or ""
+            if group and (len(group) == _TEXTS or chars + len(text) > _CHARS):
+                yield group
+                group, chars = [], 0
+            group.append(text)
+            chars += len(text)
+        if group:
             yield group
-            group, chars = [], 0
-        group.append(text)
-        chars += len(text)
-    if group:
-        yield group
 
 
 def encode_with_spans(text: str | Column, model: str | None = None) -> Column:
     """Encode whole texts (null: empty) with begin and end markers, and decode them again.
 
-    A struct of ``n_tokens``, ``decoded`` and three packed arrays of little-endian
+    A struct of ``n_tokens``, ``decoded`` and two packed arrays of little-endian
     unsigned 32-bit integers: the piece ``ids``, and where in the text's UTF-8
-    bytes each piece ``starts`` and ``ends``.  Consecutive pieces meet, so their
-    spans cover the text.  ``model`` is a file that every executor can open, by
-    default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    bytes each piece's part ``ends``.  The next piece's part starts there, and the
+    first one's at 0, so together they cover the text.  ``model`` is a file that
+    every executor can open, by default ``piece_bpe_32k.model`` in the folder that
+    TOKENIZER_DIR names.
     """
     return _encode(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))(text)
 
