@@ -30,10 +30,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies; documents without an id stay."""
     groups = simhash.near_groups(docs.select("doc_id", "text"))
-    first = store(groups.where("id = component").select(F.col("id").alias("doc_id")).distinct(), "kept_documents")
-    return docs.join(first, "doc_id", "left_semi")
+    copies = store(groups.where("id != component").select(F.col("id").alias("doc_id")).distinct(), "near_copies")
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
