@@ -16,8 +16,6 @@ from housewright.operators.profile import unpivot_values
 from housewright.operators.ranking import ordered_index
 
 MAX_TERMS = 1024
-# Largest number of vector positions whose per-position statistics are broadcast.
-BROADCAST_MAX_POSITIONS = 1_000_000
 
 
 def one_hot_categories(train: DataFrame, cols: list[str]) -> DataFrame:
@@ -126,26 +124,17 @@ def assemble_long(
 def standardize_stats(assembled_train: DataFrame, key: str, m: int, size: int) -> DataFrame:
     """``(position, mean, scale)`` over ``m`` training rows, absent positions being 0.
 
-    scale is the population deviation, or 1 where it is 0.  The squared
-    deviations are summed in a second pass around the mean, which stays
-    accurate where a one-pass sum of squares would cancel.  The means (one row
-    per position, ``size`` rows at most) are broadcast to that pass when
-    ``size`` is within ``BROADCAST_MAX_POSITIONS``, so a position present in
-    most rows is not a skewed join key; larger vectors use a shuffled join.
+    scale is the population deviation, or 1 where it is 0.  The count, mean and
+    variance of a position's own values give both, zeros included, in one
+    aggregation; equal values in every row have a deviation of exactly 0.
     """
-    sums = assembled_train.groupBy("position").agg(F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_k"))
-    means = sums.select("position", "_k", (F.col("_sum") / F.lit(m)).alias("mean"))
-    means_side = F.broadcast(means) if size <= BROADCAST_MAX_POSITIONS else means
-    dev = (
-        assembled_train.join(means_side, "position")
-        .groupBy("position")
-        .agg(F.sum((F.col("value") - F.col("mean")) ** 2).alias("_ss"))
+    own = assembled_train.groupBy("position").agg(
+        F.count(F.lit(1)).alias("k"), F.avg("value").alias("avg"), F.var_pop("value").alias("var")
     )
     positions = assembled_train.sparkSession.range(size).select(F.col("id").cast("int").alias("position"))
-    stats = positions.join(means, "position", "left").join(dev, "position", "left")
-    mean = F.coalesce(F.col("mean"), F.lit(0.0))
-    ss = F.coalesce(F.col("_ss"), F.lit(0.0)) + (F.lit(m) - F.coalesce(F.col("_k"), F.lit(0))) * mean * mean
-    sd = F.sqrt(ss / F.lit(m))
-    return stats.select(
+    mean = F.coalesce(F.col("k") * F.col("avg") / m, F.lit(0.0))
+    variance = F.col("k") / m * (F.col("var") + (m - F.col("k")) / m * F.col("avg") ** 2)
+    sd = F.sqrt(variance)
+    return positions.join(own, "position", "left").select(
         "position", mean.alias("mean"), F.when(sd > 0, sd).otherwise(F.lit(1.0)).alias("scale")
     )

@@ -369,12 +369,8 @@ def profile_numeric_correlations(spark: SparkSession, df: DataFrame, cols: list[
     ranked = both.join(avg_rank("x"), ["pair", "x"]).join(avg_rank("y"), ["pair", "y"])
 
     def pearson(x: str, y: str) -> Column:
-        n = F.count(F.lit(1))
-        sx, sy = F.sum(x), F.sum(y)
-        vx = n * F.sum(F.col(x) * F.col(x)) - sx * sx
-        vy = n * F.sum(F.col(y) * F.col(y)) - sy * sy
-        cov = n * F.sum(F.col(x) * F.col(y)) - sx * sy
-        return F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+        # Deviations are taken from the mean as rows come in: large values and constant columns stay exact.
+        return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 
     stats = ranked.groupBy("pair").agg(
         F.count(F.lit(1)).alias("n"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,15 +9,6 @@ from pyspark.sql import functions as F
 from housewright.functions.draws import DEFAULT_SEED, draw_key
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
-# Rows a split bucket should hold at most, when the bucket count is chosen from the data.
-ROWS_PER_BUCKET = 1_000_000
-
-
-def bucket_digits(rows: int, per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Hex digits of the draw key that make buckets of about ``per_bucket`` rows (2 to 8)."""
-    need = max(1.0, rows / per_bucket)
-    return min(8, max(2, math.ceil(math.log(need, 16))))
-
 
 def head_rows(df: DataFrame, n: int, order_by: list[Column] | None = None) -> DataFrame:
     """The first ``n`` rows by ``order_by`` (a top-n sort: each task keeps n rows)."""
@@ -36,7 +26,7 @@ def stratified_split(
     key: str,
     weights: tuple[int, int, int] = (3, 1, 1),
     seed: int = DEFAULT_SEED,
-    prefix_len: int | None = None,
+    prefix_len: int = 4,
 ) -> DataFrame:
     """Add ``split``: train, validation or test within each label, in exact proportions.
 
@@ -47,12 +37,9 @@ def stratified_split(
     A window over a whole label would put each class in one task, so rows are
     ranked within buckets of the draw key's first ``prefix_len`` hex digits and
     shifted by the running size of the earlier buckets, which preserves the
-    global order.  By default the digits are chosen from the row count so a
-    bucket holds about a million rows even if one label holds most of them.
+    global order.
     """
     total = sum(weights)
-    if prefix_len is None:
-        prefix_len = bucket_digits(df.count())
     keyed = df.withColumn("_draw", draw_key(key, seed)).withColumn(
         "_bucket", F.substring("_draw", 1, prefix_len)
     )

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # One field: a quoted field ("" stands for a quote) or an unquoted run without quotes or separators.
-_QUOTED = r'"(?:[^"]|"")*"'
+# Possessive, so a long field needs no stack to go back.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _UNQUOTED = r'[^";]*'
 
 REASON_BAD_HEADER = "bad_header"

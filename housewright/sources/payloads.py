@@ -47,9 +47,21 @@ def _is_record(e: Column, fields: list[str]) -> Column:
     return check
 
 
+def _parse(payload: Column) -> Column:
+    """The payload as a variant, or null unless all of it is one JSON value.
+
+    The parser ignores text after a value.  Within an array, before a closing
+    element that no payload can hold, it can't.
+    """
+    last = F.md5(payload)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), last, F.lit('"]')))
+    whole = (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == last)
+    return F.when(whole, F.try_parse_json(payload))
+
+
 def payload_elements(payload: str | Column) -> Column:
     """The payload as ``array<variant>``; null unless it is JSON text holding an array."""
-    return F.try_variant_get(F.try_parse_json(_col(payload)), "$", "array<variant>")
+    return F.try_variant_get(_parse(_col(payload)), "$", "array<variant>")
 
 
 def _reason(p: Column, parsed: Column, elements: Column, fields: list[str]) -> Column:
@@ -64,7 +76,7 @@ def _reason(p: Column, parsed: Column, elements: Column, fields: list[str]) -> C
 def payload_reason(payload: str | Column, fields: list[str] = PAYLOAD_FIELDS) -> Column:
     """Why a payload cannot be scored, or null for a valid one (``[]`` is valid)."""
     p = _col(payload)
-    parsed = F.try_parse_json(p)
+    parsed = _parse(p)
     return _reason(p, parsed, F.try_variant_get(parsed, "$", "array<variant>"), fields)
 
 
@@ -78,7 +90,7 @@ def object_count(payload: str | Column) -> Column:
 
 def _parsed(df: DataFrame, column: str, fields: list[str]) -> DataFrame:
     """Parse each payload once: the parsed value, its elements and its reason side by side."""
-    with_value = df.withColumn("_parsed", F.try_parse_json(F.col(column)))
+    with_value = df.withColumn("_parsed", _parse(F.col(column)))
     with_elements = with_value.withColumn("_elements", F.try_variant_get("_parsed", "$", "array<variant>"))
     return with_elements.withColumn(
         "reason", _reason(F.col(column), F.col("_parsed"), F.col("_elements"), fields)

@@ -33,7 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
     if current.isDefined():
-        return str(current.get()).rstrip("/")
+        # Spark adds a folder of its own for each application; what lies beside it outlives them.
+        return str(current.get()).rstrip("/").rpartition("/")[0]
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     local = tempfile.mkdtemp(prefix="housewright-")

@@ -249,14 +249,6 @@ def test_cleaning_operators(spark):
     assert select_model_inputs(df, ["extra"], label="house").columns == ["extra", "house"]
 
 
-def test_split_bucket_digits_grow_with_rows():
-    from housewright.operators.sampling import bucket_digits
-
-    assert bucket_digits(9_000) == 2 and bucket_digits(10**8) == 2
-    assert bucket_digits(10**10) == 4 and bucket_digits(10**11) == 5
-    assert bucket_digits(10**20) == 8
-
-
 def test_feature_store_rejects_repeated_keys_and_keeps_the_old_version(spark, tmp_path):
     from housewright.sources.feature_store import (
         KeyViolation, create_feature_table, describe_feature_table, overwrite_feature_table, read_feature_table,
@@ -315,3 +307,34 @@ def test_count_before_matches_brute_force(spark):
     ranks = {r["v"]: r["rank"] for r in rank_desc(df.where("g = 'y'"), "v").collect()}
     ys = sorted({v for g, v in distinct if g == "y"}, reverse=True)
     assert ranks == {v: 1 + sum(1 for w in ys if w > v) for v in ys}
+
+
+def test_long_quoted_fields_parse(spark):
+    from housewright.sources.delimited import _line_pattern
+
+    # Made up: a field far longer than any stack of single characters.
+    line = '"' + 'a""b' * 50_000 + '";x'
+    df = spark.createDataFrame([(line,)], "line string")
+    assert df.select(F.col("line").rlike(_line_pattern(";", 2))).first()[0]
+
+
+def test_correlations_of_constant_and_large_columns(spark):
+    from housewright.operators.profile import profile_numeric_correlations
+
+    df = spark.createDataFrame([(0.1, 1e9 + i, 2e9 + 2 * i) for i in range(1000)], "a double, b double, c double")
+    rows = {(r.column_a, r.column_b): r.pearson for r in profile_numeric_correlations(spark, df, ["a", "b", "c"]).collect()}
+    assert rows["a", "b"] is None and abs(rows["b", "c"] - 1) < 1e-9
+
+
+def test_equal_values_have_scale_one(spark):
+    df = spark.range(1000).select(F.col("id").alias("row_id"), F.lit(0).alias("position"), F.lit(0.1).alias("value"))
+    assert E.standardize_stats(df, "row_id", 1000, 1).first()["scale"] == 1.0
+
+
+def test_text_after_a_json_array_is_not_json(spark):
+    from housewright.sources.payloads import PAYLOAD_FIELDS, check_payloads
+
+    # Made-up requests.
+    good = "[{" + ", ".join(f'"{name}": "x"' for name in PAYLOAD_FIELDS) + "}]"
+    df = spark.createDataFrame([(0, good), (1, good + " junk"), (2, good + good), (3, good + "," + good), (4, " " + good + "\n"), (5, "null"), (6, "")], "i int, payload string")
+    assert [r.reason for r in check_payloads(df).orderBy("i").collect()] == [None, "not_json", "not_json", "not_json", None, "not_array", "not_json"]
