@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import TimestampType
 
 from housewright.operators.model import PREDICTION_COL
 from housewright.sources.payloads import check_payloads, explode_records, object_count
@@ -31,7 +32,7 @@ from housewright.sources.tables import SCORE_REQUEST_SCHEMA, SCORE_REQUESTS, rea
 from housewright.workspace import dataset_tag, work_path
 
 # Layout version of stream checkpoints; bumped when a query's plan changes.
-STREAM_FORMAT = "4"
+STREAM_FORMAT = "5"
 LATENESS_HOURS = 24
 
 
@@ -57,13 +58,17 @@ def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
 
 def first_delivery_stream(requests: DataFrame) -> DataFrame:
     """Each request once per stream, however many times and however late it is delivered."""
-    return requests.groupBy("request_id").applyInPandasWithState(
+    # pandas holds times in the session's zone, where an hour comes twice when clocks go back; numbers stay as they are.
+    times = [field.name for field in requests.schema if isinstance(field.dataType, TimestampType)]
+    numbered = requests.withColumns({name: F.unix_micros(name) for name in times})
+    first = numbered.groupBy("request_id").applyInPandasWithState(
         _first_delivery,
-        outputStructType=requests.schema,
+        outputStructType=numbered.schema,
         stateStructType="seen boolean",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    return first.withColumns({name: F.timestamp_micros(name) for name in times})
 
 
 def _run_to_sink(query_df: DataFrame, output: str, checkpoint: str) -> None:
@@ -129,7 +134,8 @@ def hourly_counts(first: DataFrame, lateness_hours: int = LATENESS_HOURS) -> Dat
     hour, so a window is emitted once no counted delivery can still arrive and
     its state is dropped.
     """
-    window_start = F.date_trunc("hour", F.col("sent_at"))
+    # A UTC hour, whatever the session's time zone.
+    window_start = F.timestamp_seconds(F.expr("unix_seconds(sent_at) div 3600 * 3600"))
     counted = first.where(F.col("received_at") <= window_start + F.expr(f"INTERVAL {lateness_hours + 1} HOURS"))
     if first.isStreaming:
         counted = counted.withWatermark("sent_at", f"{lateness_hours + 1} hours")

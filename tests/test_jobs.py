@@ -269,3 +269,26 @@ def test_feature_table_scores_keep_one_row_per_name(spark, sf001, trained):
     table = roster.publish_full_feature_table(spark, sf001)
     assert out.count() == table.count() == out.select("Name_r").distinct().count()
     assert {r[0] for r in out.select("house_predicted").distinct().collect()} <= set(labels)
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/New_York"])
+def test_stream_times_do_not_depend_on_the_session_zone(spark, tmp_path, zone):
+    from housewright.sources.tables import SCORE_REQUEST_SCHEMA
+    from housewright.streaming.requests import first_delivery_stream, hourly_counts
+
+    # Made-up requests: 06:30 UTC lies in the hour that New York's clocks repeat on 2026-11-01.
+    sent = "timestamp_seconds(1793514600)"
+    late = f"{sent} + INTERVAL 24 HOURS 20 MINUTES"
+    rows = spark.sql(f"SELECT 1L AS request_id, {sent} AS sent_at, {late} AS received_at, 'c' AS client_id, 'm' AS model_name, '[]' AS payload")
+    rows.write.parquet(f"{tmp_path}/in")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        first = first_delivery_stream(spark.readStream.schema(SCORE_REQUEST_SCHEMA).parquet(f"{tmp_path}/in"))
+        query = first.writeStream.format("parquet").option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/state")
+        query.trigger(availableNow=True).start().awaitTermination()
+        kept = spark.read.parquet(f"{tmp_path}/out")
+        assert kept.selectExpr("unix_seconds(sent_at)").first()[0] == 1793514600
+        assert hourly_counts(kept).selectExpr("requests").collect() == [(1,)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
