@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from housewright.operators.network import reply_counts, standing
 from housewright.sources.tables import ROSTER, SCRIPT_LINES, read_table, sql_over_views
 
 # Lines per film and speaker; a null speaker is a group of its own.
@@ -88,3 +89,10 @@ def approx_top_speakers(spark: SparkSession, data_dir: str, share: float = 0.01)
         F.count(F.lit(1)).cast("long").alias("lines_approx")
     )
     return counts.where(F.col("lines_approx") >= F.lit(share) * total)
+
+
+def rank_speakers_by_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every speaker's replies given and received, and standing in the network of replies."""
+    lines = read_table(spark, data_dir, SCRIPT_LINES)
+    speakers = lines.where(F.col("speaker").isNotNull()).select("speaker").distinct()
+    return standing(speakers, reply_counts(lines))

@@ -13,6 +13,7 @@ from housewright.operators import features as feat
 from housewright.operators.clean import fill_mode as fill_mode_op
 from housewright.operators.features import resolve_key_conflicts
 from housewright.operators.sampling import head_rows as head_op
+from housewright.operators.rules import attribute_rules
 from housewright.sources.delimited import write_csv
 from housewright.sources.feature_store import (
     create_feature_table,
@@ -183,3 +184,9 @@ def _in_root(location: str, root: str) -> bool:
         return p[len("file:"):] if p.startswith("file:") else p
 
     return strip(location).startswith(strip(root))
+
+
+def house_attribute_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of skills, jobs and loyalties that a fiftieth of the sorted characters share, and their houses."""
+    rows = read_table(spark, data_dir, ROSTER).where(F.col("house").isNotNull()).distinct()
+    return attribute_rules(rows, ["skills", "job", "loyalty"], "house")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from housewright.functions.slots import slot_columns
 from housewright.operators import features as feat
 from housewright.operators.model import PREDICTION_COL
-from housewright.plans.training import ensure_model
+from housewright.operators.drift import daily_drift
+from housewright.plans.training import MODEL_INPUTS, ensure_model, train_rows
 from housewright.sources.delimited import parse_delimited_lines
 from housewright.sources.payloads import PAYLOAD_FIELDS, check_payloads, explode_records, to_json_records
 from housewright.sources.tables import ROSTER, ROSTER_FILE_LINES, SCORE_REQUESTS, read_table
@@ -118,3 +119,10 @@ def score_request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _, _ = ensure_model(spark, data_dir)
     records = parse_json_payloads(spark, data_dir)
     return model.transform(records).select("request_id", "record_index", PREDICTION_COL)
+
+
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's requested feature values are from those the classifier was trained on."""
+    first = first_deliveries(read_table(spark, data_dir, SCORE_REQUESTS))
+    records = explode_records(first, ["sent_at"])
+    return daily_drift(records, "sent_at", train_rows(spark, data_dir), MODEL_INPUTS)

@@ -21,9 +21,10 @@ from housewright.operators import evaluate as V
 from housewright.operators import model as M
 from housewright.operators.explain import feature_importance as importance_op
 from housewright.operators.explain import shapley_values
+from housewright.operators.features import features_for_scoring
 from housewright.operators.sampling import TEST, TRAIN, VALIDATION, sample_n, stratified_split
 from housewright.operators.sampling import rank_trials as rank_trials_op
-from housewright.sources.tables import TRAINING_SNAPSHOT, TRIAL_RUNS, read_table
+from housewright.sources.tables import ROSTER, TRAINING_SNAPSHOT, TRIAL_RUNS, read_table
 from housewright.workspace import checkpoint_root, dataset_tag, run_id, work_path
 
 KEY = "row_id"
@@ -305,6 +306,22 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance_op(explain_house_predictions(spark, data_dir))
 
 
+def explain_batch_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inputs ranked per house by mean absolute Shapley contribution over all scored roster rows.
+
+    Roster rows with equal inputs have equal contributions, so each combination
+    is explained once and weighted by its rows.
+    """
+    model, labels, _ = ensure_model(spark, data_dir)
+    spec = M.ModelSpec()
+    inputs = features_for_scoring(read_table(spark, data_dir, ROSTER)).groupBy(*spec.inputs).agg(F.count("*").alias("rows"))
+    examples = inputs.select(F.struct("*").alias("example"), *spec.inputs)
+    train = snapshot_split(spark, data_dir).where(F.col("split") == TRAIN)
+    background = sample_n(train, BACKGROUND_ROWS, KEY).select(F.col(KEY).alias("example"), *spec.inputs)
+    found = shapley_values(model, examples, background, "example", list(spec.inputs), M.block_columns(spec), labels)
+    return importance_op(found.select("house", "feature", "contribution", "example.rows"), "rows")
+
+
 # ----------------------------------------------------------------- tuning
 
 

@@ -10,6 +10,9 @@ projection; the only shuffle is the join of each line to its file's header.
 from __future__ import annotations
 
 import re
+import uuid
+from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +28,36 @@ REASON_QUOTING = "bad_quoting"
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """A headered delimited file read as nullable strings; doubled quotes escape a quote."""
-    return spark.read.csv(path, sep=sep, header=True, escape='"', inferSchema=False)
+    """A headered delimited file read as strings, exactly as they were written.
+
+    Doubled quotes escape a quote, and quoted fields may hold line breaks.  An
+    empty field is null, a quoted empty one the empty string.
+    """
+    # Without a word of its own for null, the reader takes quoted empty fields for null too.
+    null = uuid.uuid4().hex
+    return spark.read.csv(path, sep=sep, header=True, escape='"', inferSchema=False, multiLine=True, nullValue=null, emptyValue="")
+
+
+def import_exports(spark: SparkSession, exports: dict[str, str], folder: str, sep: str = ";") -> DataFrame:
+    """Store each delimited export (name: path) as a table in ``folder`` and report what arrived.
+
+    One row per export and column, counted on the stored table: ``rows``,
+    ``missing`` (nulls) and ``bytes`` (UTF-8 length of all values together).
+    """
+    reports = []
+    for name, path in exports.items():
+        table = f"{folder}/{quote(name, safe='')}"
+        read_delimited(spark, path, sep).write.parquet(table)
+        stored = spark.read.parquet(table)
+        counts = [
+            F.struct(
+                F.lit(column).alias("column_name"), F.count("*").alias("rows"), F.count_if(F.col(f"`{column}`").isNull()).alias("missing"),
+                F.coalesce(F.sum(F.octet_length(f"`{column}`")), F.lit(0)).cast("long").alias("bytes"),
+            )
+            for column in stored.columns
+        ]
+        reports.append(stored.agg(F.array(*counts).alias("columns")).select(F.lit(name).alias("export"), F.inline("columns")))
+    return reduce(DataFrame.union, reports)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
