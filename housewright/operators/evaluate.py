@@ -87,7 +87,14 @@ def roc_auc_ovo(scored: DataFrame, by: str = "split", actual: str = "actual", pr
     """
     points = scored.select(by, F.col(actual).alias("c"), F.explode(F.col(probs)).alias("h", "v"))
     counts = points.groupBy(by, "h", "c", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    classes = scored.select(by, F.col(actual).alias("b")).distinct()
+    sizes = scored.groupBy(by, F.col(actual).alias("c")).agg(F.count(F.lit(1)).alias("n"))
+    classes = sizes.select(by, F.col("c").alias("b"))
+    # A class that a model has never seen has no probability there: 0.
+    given = counts.groupBy(by, "h", "c").agg(F.sum("cnt").alias("given"))
+    unseen = sizes.join(classes.withColumnRenamed("b", "h"), by).join(given, [by, "h", "c"], "left").select(
+        by, "h", "c", F.lit(0.0).alias("v"), (F.col("n") - F.coalesce("given", F.lit(0))).alias("cnt")
+    )
+    counts = counts.unionByName(unseen.where("cnt > 0"))
     pos = counts.where(F.col("h") == F.col("c")).select(by, "h", "v", F.col("cnt").alias("pos"))
     pos = pos.join(classes, by).where(F.col("b") != F.col("h")).withColumn("neg", F.lit(0).cast("long"))
     neg = counts.where(F.col("h") != F.col("c")).select(

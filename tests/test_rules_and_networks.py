@@ -1,4 +1,4 @@
-"""Speaker standing, attribute rules, request drift, batch importance and delimited imports against direct counts."""
+"""Speaker standing, attribute rules, drift, importance, imports and unseen classes against direct counts."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from housewright.operators.drift import daily_drift
+from housewright.operators.evaluate import roc_auc_ovo
 from housewright.operators.network import reply_counts, standing
 from housewright.operators.rules import attribute_rules
 from housewright.plans import training
@@ -94,3 +95,10 @@ def test_import_keeps_every_value(spark, tmp_path):
         ("a/b", "Id", 9, 0, 9), ("a/b", "Blood status", 9, 1, sum(len(v.encode()) for v in values if v)),
     ]
     assert sorted(map(tuple, spark.read.parquet(f"{folder}/*").collect())) == [(str(i), v) for i, v in enumerate(values)]
+
+
+def test_class_without_probabilities_counts_as_zero(spark):
+    rows = [("test", "a", {"a": 0.9, "b": 0.1}), ("test", "b", {"a": 0.2, "b": 0.8}), ("test", "z", {"a": 0.5, "b": 0.5})]
+    scored = spark.createDataFrame(rows, "split string, actual string, probs map<string, double>")
+    # z's own probability is 0 everywhere, a tie; a and b are told from z and from one another.
+    assert roc_auc_ovo(scored).first()["roc_auc"] == pytest.approx((1 + 0.75 + 0.75) / 3)
