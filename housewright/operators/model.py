@@ -50,18 +50,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from housewright.functions.draws import DEFAULT_SEED
 from housewright.functions.text import MODEL_TOKEN
 from housewright.operators.encode import MAX_TERMS, fit_vocabulary
-from housewright.workspace import checkpoint_root
+from housewright.workspace import checkpoint_root, read_written
 
 CATEGORY_PREFIX = "v:"
 # Layout version of saved models; bumped when the stage list changes.
 MODEL_FORMAT = "2"
 PREDICTION_COL = "house_predicted"
-MAX_CLASSES = 10_000
 
 
 @dataclass(frozen=True)
@@ -75,6 +73,7 @@ class ModelSpec:
     max_depth: int = 9
     max_features: float = 0.7928191300897695
     min_samples_leaf: float = 0.06071843034223398
+    min_samples_split: float = 0.07323649756032063
     seed: int = DEFAULT_SEED
     max_bins: int = 32
 
@@ -147,12 +146,9 @@ def block_columns(spec: ModelSpec) -> dict[str, str]:
     return out
 
 
-def class_labels(df: DataFrame, label: str, limit: int = MAX_CLASSES) -> list[str]:
-    """Distinct labels in code-point order; a bounded list, checked against ``limit``."""
-    labels = [r[0] for r in df.select(label).distinct().orderBy(label).limit(limit + 1).collect()]
-    if len(labels) > limit:
-        raise ValueError(f"more than {limit} classes in {label}")
-    return labels
+def class_labels(df: DataFrame, label: str) -> list[str]:
+    """Distinct labels in code-point order: the classes, which are part of a model."""
+    return [r[0] for r in df.select(label).distinct().orderBy(label).collect()]
 
 
 @dataclass
@@ -185,7 +181,12 @@ def fit_features(train: DataFrame, spec: ModelSpec = ModelSpec(), key: str = "ro
 
 
 def fit_tree(enc: EncodedTrain, spec: ModelSpec = ModelSpec()) -> FittedModel:
-    """Fit the Gini tree on encoded rows and join it to the feature stages."""
+    """Fit the Gini tree on encoded rows and join it to the feature stages.
+
+    Spark's tree has no limit on the rows of a node that is split.  Leaves of at
+    least half as many rows keep it.
+    """
+    smallest = max(math.ceil(spec.min_samples_leaf * enc.rows), math.ceil(spec.min_samples_split * enc.rows / 2), 1)
     tree = RandomForestClassifier(
         featuresCol="features",
         labelCol="_label",
@@ -193,7 +194,7 @@ def fit_tree(enc: EncodedTrain, spec: ModelSpec = ModelSpec()) -> FittedModel:
         bootstrap=False,
         subsamplingRate=1.0,
         featureSubsetStrategy=str(max(1, math.floor(spec.max_features * enc.size))),
-        minInstancesPerNode=max(1, math.ceil(spec.min_samples_leaf * enc.rows)),
+        minInstancesPerNode=smallest,
         maxDepth=spec.max_depth,
         impurity="gini",
         maxBins=spec.max_bins,
@@ -256,9 +257,8 @@ def save_model(spark: SparkSession, fitted: FittedModel, root: str, run: str, ex
 
 def latest_model_entry(spark: SparkSession, root: str):
     """The newest registry entry under ``root``, or None when nothing was saved."""
-    try:
-        reg = spark.read.parquet(f"{root.rstrip('/')}/registry")
-    except AnalysisException:
+    reg = read_written(spark, f"{root.rstrip('/')}/registry")
+    if reg is None:
         return None
     rows = reg.orderBy(F.desc("created_at"), F.desc("run_id")).limit(1).collect()
     return rows[0] if rows else None

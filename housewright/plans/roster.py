@@ -118,10 +118,6 @@ def publish_feature_set(spark: SparkSession, data_dir: str, feature_set: str) ->
     keyed = resolve_key_conflicts(rows, [key], distinct=True)
     run = run_id()
     keyed.conflicts.write.parquet(work_path(spark, "quarantine", "feature_tables", tag, table, f"run={run}"))
-    if spark.catalog.tableExists(name):
-        info = describe_feature_table(spark, name)
-        if not _in_root(info.location, root):
-            spark.sql(f"DROP TABLE {name}")
     create_feature_table(
         spark, name, _columns_ddl(keyed.rows), [key], description, root,
         database_location=work_path(spark, "feature_tables", "_databases", FEATURE_DATABASE),

@@ -8,8 +8,6 @@ for their data and train one first if there is none.
 
 from __future__ import annotations
 
-import random
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -167,8 +165,8 @@ def ensure_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, lis
     """The latest saved classifier for this data, trained and saved first if none exists."""
     entry = M.latest_model_entry(spark, model_root(spark, data_dir))
     if entry is None:
-        fitted, path, _ = train_and_save(spark, data_dir)
-        return fitted.model, fitted.labels, path
+        train_and_save(spark, data_dir)
+        entry = M.latest_model_entry(spark, model_root(spark, data_dir))
     return M.load_model(entry["model_path"]), list(entry["labels"]), entry["model_path"]
 
 
@@ -244,7 +242,7 @@ def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-level scores of a fixed rule: weight 1, +3 when loyalty_0 names the
     house's own organisation, +1 for each later loyalty slot that does."""
     rows = snapshot_split(spark, data_dir)
-    houses = M.class_labels(rows, LABEL)
+    houses = M.class_labels(snapshot(spark, data_dir), LABEL)
     weights = []
     for h in houses:
         own = F.lit(f"{h} House")
@@ -320,64 +318,3 @@ def explain_batch_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     background = sample_n(train, BACKGROUND_ROWS, KEY).select(F.col(KEY).alias("example"), *spec.inputs)
     found = shapley_values(model, examples, background, "example", list(spec.inputs), M.block_columns(spec), labels)
     return importance_op(found.select("house", "feature", "contribution", "example.rows"), "rows")
-
-
-# ----------------------------------------------------------------- tuning
-
-
-def tune_tree_trials(
-    spark: SparkSession, data_dir: str, trials: int = 8, seed: int = DEFAULT_SEED, parallelism: int = 4
-) -> DataFrame:
-    """Random search over tree depth, feature fraction and leaf fraction.
-
-    The encoders do not depend on the tree settings, so they are fitted and the
-    training rows encoded once; each trial fits only a tree, and up to
-    ``parallelism`` trials run as concurrent Spark jobs.  Every trial is scored
-    on validation and test; one row per trial with its parameters and metrics,
-    appended to a trial log.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    rng = random.Random(seed)
-    split = snapshot_split(spark, data_dir)
-    train = split.where(F.col("split") == TRAIN).drop("split")
-    held_out = split.where(F.col("split").isin(VALIDATION, TEST)).select("split", KEY, LABEL, *MODEL_INPUTS)
-    enc = M.fit_features(train, M.ModelSpec(), KEY)
-    held_encoded = enc.features.transform(held_out).select("split", F.col(LABEL).alias("actual"), "features")
-    held_encoded = held_encoded.checkpoint(eager=True)
-    grid = [
-        {
-            "max_depth": rng.randint(2, 12),
-            "max_features": round(rng.uniform(0.2, 1.0), 6),
-            "min_samples_leaf": round(rng.uniform(0.01, 0.15), 6),
-        }
-        for _ in range(trials)
-    ]
-
-    def run(params: dict) -> tuple:
-        fitted = M.fit_tree(enc, M.ModelSpec().with_params(**params))
-        tree_only = PipelineModel(stages=fitted.model.stages[-2:])
-        scored = scored_rows(tree_only, fitted.labels, held_encoded, ["split", "actual"])
-        metrics = {(r["split"], r["metric"]): r["value"] for r in evaluation_metrics(scored).collect()}
-        return (
-            run_id(),
-            "decision_tree",
-            params["max_depth"],
-            params["max_features"],
-            params["min_samples_leaf"],
-            metrics.get((VALIDATION, "accuracy")),
-            metrics.get((VALIDATION, "f1_weighted")),
-            metrics.get((VALIDATION, "log_loss")),
-            metrics.get((VALIDATION, "roc_auc_ovo_weighted")),
-            metrics.get((TEST, "accuracy")),
-        )
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, grid))
-    out = spark.createDataFrame(
-        results,
-        "run_id string, estimator string, max_depth int, max_features double, min_samples_leaf double, "
-        "val_accuracy double, val_f1 double, val_log_loss double, val_roc_auc double, test_accuracy double",
-    )
-    out.write.mode("append").parquet(work_path(spark, "trials", dataset_tag(data_dir)))
-    return out

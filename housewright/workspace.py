@@ -14,7 +14,8 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 _ROOT_NAME = "housewright"
 
@@ -47,6 +48,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), _ROOT_NAME, *[p.strip("/") for p in parts]])
 
 
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table that earlier jobs wrote to ``path``, or None if none has."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        # A folder without files is what a first write leaves until it ends.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def dataset_tag(data_dir: str) -> str:
     """A short stable tag for an input folder, used to key artefacts built from it."""
     return hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]

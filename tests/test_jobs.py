@@ -10,7 +10,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from housewright.plans import dialogue, profiling, roster, scoring, training
+from housewright.operators import model as M
+from housewright.plans import dialogue, profiling, retraining, roster, scoring, training
 from housewright.streaming import requests as streams
 
 
@@ -236,11 +237,49 @@ def test_validation_payloads_hold_valid_named_lines(spark, sf001):
             assert len(rec) == 12 and all(isinstance(v, str) for v in rec.values())
 
 
-def test_tuning_logs_every_trial(spark, sf0001):
-    out = training.tune_tree_trials(spark, sf0001, trials=2).collect()
-    assert len(out) == 2
-    for r in out:
-        assert 0 <= r["val_accuracy"] <= 1 and 0 <= r["test_accuracy"] <= 1
+def test_best_trial_is_saved_and_predicts_as_logged(spark, sf0001):
+    trials = retraining.tune_tree_trials(spark, sf0001, trials=3).collect()
+    before = M.latest_model_entry(spark, training.model_root(spark, sf0001))
+    ranked = retraining.save_best_trial_model(spark, sf0001).collect()
+    assert {r["trial_id"] for r in ranked} == {r["trial_id"] for r in trials} and len(ranked) == 3
+    rows = training.snapshot_split(spark, sf0001)
+    m = rows.where("split = 'train'").count()
+    for r in ranked:
+        assert r["smallest_leaf"] >= math.ceil(r["min_samples_leaf"] * m)
+        assert r["smallest_split"] is None or r["smallest_split"] >= math.ceil(r["min_samples_split"] * m)
+        assert r["rank"] == 1 + sum(o["val_accuracy"] > r["val_accuracy"] for o in ranked)
+    [best] = [r for r in ranked if r["best"]]
+    assert best["rank"] == 1
+    entry = M.latest_model_entry(spark, retraining.best_trial_root(spark, sf0001))
+    right = M.load_model(entry["model_path"]).transform(rows).groupBy("split").agg(F.avg((F.col("house") == F.col("house_predicted")).cast("int")))
+    right = dict(right.collect())
+    assert right["validation"] == pytest.approx(best["val_accuracy"]) and right["test"] == pytest.approx(best["test_accuracy"])
+    assert M.latest_model_entry(spark, training.model_root(spark, sf0001)) == before
+
+
+def test_retraining_keeps_the_saved_model_and_beats_the_commonest_house(spark, sf001, trained):
+    before = M.latest_model_entry(spark, training.model_root(spark, sf001))
+    out = retraining.retrain_from_roster(spark, sf001).toPandas()
+    assert M.latest_model_entry(spark, training.model_root(spark, sf001)) == before
+    table = roster.published_feature_table(spark, sf001, "full").toPandas()
+    sizes = table.groupby("House").size()
+    assert out.groupby("House").size().to_dict() == {h: n - 4 * n // 5 for h, n in sizes.items() if n - 4 * n // 5}
+    assert out["Name_r"].is_unique and set(out["house_saved"]) <= set(before["labels"])
+    assert (out["House"] == out["house_retrained"]).sum() > out["House"].value_counts().max()
+
+
+def test_publishing_from_other_data_keeps_the_table_until_its_rows_are_written(spark, sf001, sf0001, monkeypatch):
+    before = roster.publish_full_feature_table(spark, sf001).count()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(roster, "overwrite_feature_table", stop)
+        with pytest.raises(RuntimeError):
+            roster.publish_full_feature_table(spark, sf0001)
+    assert spark.table(roster.feature_table_name("full")).count() == before
+    assert roster.publish_full_feature_table(spark, sf0001).count() != before
 
 
 def test_list_feature_export_reads_back_exactly(spark, sf001):
