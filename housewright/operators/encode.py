@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from housewright.functions.text import model_tokens, term_counts, with_bigrams
+from housewright.operators.joins import join_spread
 from housewright.operators.profile import unpivot_values
 from housewright.operators.ranking import ordered_index
 
@@ -43,7 +44,7 @@ def one_hot_long(df: DataFrame, key: str, cols: list[str], categories: DataFrame
     cells = df.select(key, F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols
     ])))
-    return cells.join(categories, ["column", "value"])
+    return join_spread(cells, categories, ["column", "value"], key)
 
 
 def ngram_counts(df: DataFrame, key: str, text_col: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from housewright.functions.text import word_count
+from housewright.operators.ranking import count_before
 
 NUMERIC_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 CATEGORICAL_MAX_DISTINCT = 50
@@ -187,6 +188,31 @@ def profile_word_counts(df: DataFrame, text_col: str, words_expr: Column) -> Dat
     )
 
 
+def exact_quantiles(values: DataFrame, probs: list[float]) -> DataFrame:
+    """``(column, _q)``: each column's quantiles of ``x``, interpolated between closest ranks.
+
+    Different values are counted and placed by running counts over ranges of
+    values, so no task holds a whole column.  Columns without values have no row.
+    """
+    counts = values.where(F.col("x").isNotNull()).groupBy("column", "x").agg(F.count(F.lit(1)).alias("_c"))
+    sizes = counts.groupBy("column").agg((F.sum("_c") - 1).alias("_last"))  # one row per listed column
+    placed = count_before(counts, ["column"], "x", "_c").join(F.broadcast(sizes), "column")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_c")), F.col("x")))
+
+    places = [F.col("_last") * F.lit(p) for p in probs]
+    ends = placed.groupBy("column", "_last").agg(
+        F.array(*[at(F.floor(place)) for place in places]).alias("low"),
+        F.array(*[at(F.ceil(place)) for place in places]).alias("high"),
+    )
+    share = [place - F.floor(place) for place in places]
+    between = [
+        F.when(s == 0, F.get("low", i)).otherwise((1 - s) * F.get("low", i) + s * F.get("high", i)) for i, s in enumerate(share)
+    ]
+    return ends.select("column", F.array(*between).alias("_q"))
+
+
 def profile_numeric(df: DataFrame, cols: list[str], exact: bool = True) -> DataFrame:
     """Range, moments, quantiles and zeros per numeric column.
 
@@ -197,7 +223,6 @@ def profile_numeric(df: DataFrame, cols: list[str], exact: bool = True) -> DataF
     """
     values = unpivot_values(df, cols, "double").select("column", "position", F.col("value").alias("x"))
     probs = [0.05, 0.25, 0.5, 0.75, 0.95]
-    q = F.percentile("x", probs) if exact else F.percentile_approx("x", probs, 10000)
     stats = values.groupBy("column", "position").agg(
         F.count("x").alias("count"),
         F.count_if(F.col("x").isNull()).alias("missing"),
@@ -208,9 +233,11 @@ def profile_numeric(df: DataFrame, cols: list[str], exact: bool = True) -> DataF
         F.stddev_pop("x").alias("_sd_pop"),
         F.skewness("x").alias("_skew"),
         F.kurtosis("x").alias("_kurt"),
-        q.alias("_q"),
         F.count_if(F.col("x") == 0).alias("zeros"),
+        *([] if exact else [F.percentile_approx("x", probs, 10000).alias("_q")]),
     )
+    if exact:
+        stats = stats.join(exact_quantiles(values, probs), "column", "left")
     varying = F.col("_sd_pop") > 0
     return stats.select(
         "column",
@@ -241,7 +268,7 @@ def profile_numeric_histogram(df: DataFrame, cols: list[str], bins: int = 10) ->
         F.least(F.floor((F.col("x") - F.col("lo")) / width).cast("int") + 1, F.lit(bins))
     )
     counts = (
-        values.join(ranges, ["column", "position"])
+        values.join(F.broadcast(ranges), ["column", "position"])  # one row per listed column
         .withColumn("bin", b)
         .groupBy("column", "bin")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -359,8 +386,6 @@ def profile_numeric_correlations(spark: SparkSession, df: DataFrame, cols: list[
     ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
     def avg_rank(value: str) -> DataFrame:
-        from housewright.operators.ranking import count_before
-
         counts = both.groupBy("pair", value).agg(F.count(F.lit(1)).alias("_c"))
         return count_before(counts, ["pair"], value, "_c").select(
             "pair", value, (F.col("_before") + (F.col("_c") + 1) / 2.0).alias(f"r{value}")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from housewright.operators.joins import join_spread
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -108,7 +110,7 @@ def count_before(
     probs = [i / buckets for i in range(1, buckets)]
     v = F.col(value_col)
     cut_points = F.percentile_approx(v, probs, 10000).alias("_bounds")
-    keyed = df.join(df.groupBy(*group_cols).agg(cut_points), group_cols)
+    keyed = join_spread(df, df.groupBy(*group_cols).agg(cut_points), group_cols, value_col)
     if descending:
         bucket = F.size(F.filter("_bounds", lambda b: b > v))
     else:

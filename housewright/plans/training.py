@@ -106,16 +106,17 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.tfidf_long(snapshot(spark, data_dir), KEY, TEXT_COLUMN, _vocabulary_rows(spark, data_dir))
 
 
-def _assembled(spark: SparkSession, data_dir: str, split: DataFrame | None = None) -> tuple[DataFrame, int]:
-    split = stored_split(spark, data_dir) if split is None else split
+def _assembled(spark: SparkSession, data_dir: str, train_only: bool = False) -> tuple[DataFrame, int, int]:
+    """Encoded rows with the width of a vector and the number of training rows."""
+    split = stored_split(spark, data_dir)
     train = train_rows(spark, data_dir, split)
     cats = E.one_hot_categories(train, ONE_HOT_COLUMNS)
     width = cats.count()
     vocab = _vocabulary_rows(spark, data_dir, split)
-    rows = split.drop("split")
+    rows = train if train_only else split.drop("split")
     one_hot = E.one_hot_long(rows, KEY, ONE_HOT_COLUMNS, cats)
     tfidf = E.tfidf_long(rows, KEY, TEXT_COLUMN, vocab)
-    return E.assemble_long(one_hot, tfidf, KEY, width, len(vocab)), width + len(vocab)
+    return E.assemble_long(one_hot, tfidf, KEY, width, len(vocab)), width + len(vocab), train.count()
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,12 +125,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = stored_split(spark, data_dir)
-    assembled, size = _assembled(spark, data_dir, split)
-    train_ids = split.where(F.col("split") == TRAIN).select(KEY)
-    m = train_ids.count()
-    train_vectors = assembled.join(train_ids, KEY, "left_semi")
-    return E.standardize_stats(train_vectors, KEY, m, size)
+    assembled, size, m = _assembled(spark, data_dir, train_only=True)
+    return E.standardize_stats(assembled, KEY, m, size)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

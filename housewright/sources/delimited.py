@@ -17,6 +17,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from housewright.operators.joins import join_spread
 # One field: a quoted field ("" stands for a quote) or an unquoted run without quotes or separators.
 # Possessive, so a long field needs no stack to go back.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -136,7 +137,7 @@ def parse_delimited_lines(
         ).alias("_positions"),
     )
     data = clean.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    joined = data.join(headers, "file_name", "left")
+    joined = join_spread(data, headers, ["file_name"], "line_no", "left")
 
     pattern = _line_pattern(sep, n)
     matches = F.col("line").rlike(pattern)

@@ -338,3 +338,28 @@ def test_text_after_a_json_array_is_not_json(spark):
     good = "[{" + ", ".join(f'"{name}": "x"' for name in PAYLOAD_FIELDS) + "}]"
     df = spark.createDataFrame([(0, good), (1, good + " junk"), (2, good + good), (3, good + "," + good), (4, " " + good + "\n"), (5, "null"), (6, "")], "i int, payload string")
     assert [r.reason for r in check_payloads(df).orderBy("i").collect()] == [None, "not_json", "not_json", "not_json", None, "not_array", "not_json"]
+
+
+def test_spread_join_equals_a_plain_join(spark):
+    from housewright.operators.joins import join_spread
+
+    rows = spark.createDataFrame([(i, "common" if i % 3 else None) for i in range(50)] + [(99, "rare"), (None, "common")], "id int, k string")
+    lookup = spark.createDataFrame([("common", 1), ("common", 2), ("other", 3)], "k string, v int")
+    for how in ("inner", "left"):
+        got = join_spread(rows, lookup, ["k"], "id", how)
+        assert got.columns == ["k", "id", "v"]
+        assert sorted(map(str, got.collect())) == sorted(map(str, rows.join(lookup, "k", how).collect()))
+
+
+def test_exact_quantiles_equal_sorted_interpolation(spark):
+    import numpy as np
+
+    from housewright.operators.profile import profile_numeric
+
+    data = [(float(i % 7), 5.0 if i else None, None) for i in range(40)] + [(1e9, None, None)]
+    out = {r["column"]: r for r in profile_numeric(spark.createDataFrame(data, "a double, b double, c double"), ["a", "b", "c"]).collect()}
+    for i, c in enumerate("ab"):
+        values = [row[i] for row in data if row[i] is not None]
+        for p in (5, 25, 50, 75, 95):
+            assert out[c][f"p{p:02d}"] == pytest.approx(np.percentile(values, p))
+    assert out["c"]["p50"] is None and out["c"]["count"] == 0
