@@ -18,7 +18,7 @@ from housewright.plans.training import MODEL_INPUTS, ensure_model, train_rows
 from housewright.sources.delimited import parse_delimited_lines
 from housewright.sources.payloads import PAYLOAD_FIELDS, check_payloads, explode_records, to_json_records
 from housewright.sources.tables import ROSTER, ROSTER_FILE_LINES, SCORE_REQUESTS, read_table
-from housewright.workspace import dataset_tag, run_id, work_path
+from housewright.workspace import checkpoint_root, dataset_tag, run_id, work_path
 
 # Header names of a validation roster file, and the column names they become.
 ROSTER_FILE_COLUMNS = ["Name", "Skills", "Job", "Loyalty", "Blood status", "Wand"]
@@ -106,12 +106,16 @@ def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One feature row per record of each request's first valid delivery."""
-    first = first_deliveries(read_table(spark, data_dir, SCORE_REQUESTS))
-    check_payloads(first).where(F.col("reason").isNotNull()).select(
+    """One feature row per record of each request whose first delivery is valid.
+
+    Requests are deduplicated and judged once, and stored for the quarantine and the rows.
+    """
+    checkpoint_root(spark)
+    judged = check_payloads(first_deliveries(read_table(spark, data_dir, SCORE_REQUESTS))).checkpoint(eager=True)
+    judged.where(F.col("reason").isNotNull()).select(
         "request_id", "client_id", "reason"
     ).write.parquet(_quarantine(spark, data_dir, "payloads"))
-    return explode_records(first, ["request_id"])
+    return explode_records(judged.where(F.col("reason").isNull()), ["request_id"])
 
 
 def score_request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housewright.operators.joins import join_spread
+from housewright.workspace import checkpoint_root
 # One field: a quoted field ("" stands for a quote) or an unquoted run without quotes or separators.
 # Possessive, so a long field needs no stack to go back.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -100,13 +101,8 @@ def _unquote(raw: Column) -> Column:
     )
 
 
-def parse_delimited_lines(
-    lines: DataFrame,
-    columns: list[str],
-    sep: str = ";",
-    output_names: dict[str, str] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Parse raw lines into string columns by each file's header.
+def judge_lines(lines: DataFrame, columns: list[str], sep: str = ";") -> DataFrame:
+    """Data lines with their header's column order and ``reason``, null for lines that parse.
 
     ``lines`` has ``file_name``, ``line_no`` (1-based) and ``line``.  Line 1 of a
     file is its header; a leading U+FEFF is ignored and it must name exactly
@@ -114,12 +110,7 @@ def parse_delimited_lines(
     every line and empty lines are skipped.  A data line is valid when it has
     exactly ``len(columns)`` fields and uses quotes only to open, close or
     double inside a field.
-
-    Returns ``(rows, quarantine)``: rows keyed by ``file_name, line_no`` with one
-    column per header name (renamed by ``output_names``), and quarantined lines
-    with ``file_name, line_no, line, reason``.
     """
-    names = output_names or {}
     n = len(columns)
     clean = (
         lines.dropDuplicates(["file_name", "line_no"])
@@ -148,7 +139,27 @@ def parse_delimited_lines(
         .when(well_formed, F.lit(REASON_FIELD_COUNT))
         .otherwise(F.lit(REASON_QUOTING))
     )
-    judged = joined.withColumn("reason", reason)
+    return joined.withColumn("reason", reason)
+
+
+def parse_delimited_lines(
+    lines: DataFrame,
+    columns: list[str],
+    sep: str = ";",
+    output_names: dict[str, str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Parse raw lines into string columns by each file's header (see :func:`judge_lines`).
+
+    Returns ``(rows, quarantine)``: rows keyed by ``file_name, line_no`` with one
+    column per header name (renamed by ``output_names``), and quarantined lines
+    with ``file_name, line_no, line, reason``.  Lines are judged once and stored
+    for both.
+    """
+    names = output_names or {}
+    n = len(columns)
+    pattern = _line_pattern(sep, n)
+    checkpoint_root(lines.sparkSession)
+    judged = judge_lines(lines, columns, sep).checkpoint(eager=True)
 
     raw_fields = F.array(*[F.regexp_extract("line", pattern, i + 1) for i in range(n)])
     rows = judged.where(F.col("reason").isNull()).select(

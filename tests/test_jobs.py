@@ -237,6 +237,22 @@ def test_validation_payloads_hold_valid_named_lines(spark, sf001):
             assert len(rec) == 12 and all(isinstance(v, str) for v in rec.values())
 
 
+def test_validation_roster_scores_every_valid_named_line(spark, sf001, trained):
+    out = scoring.score_validation_roster(spark, sf001)
+    lines = scoring.read_roster_file(spark, sf001).where("Name IS NOT NULL")
+    keys = ["file_name", "line_no", "Name"]
+    assert sorted(map(tuple, out.select(*keys).collect())) == sorted(map(tuple, lines.select(*keys).collect()))
+    # A line's class is what the model gives its record in the exported payload.
+    model, _, _ = training.ensure_model(spark, sf001)
+    exported = {r["file_name"]: json.loads(r["payload"]) for r in scoring.export_validation_payload(spark, sf001).collect()}
+    records = [{**{k.lower(): v for k, v in x.items()}, "file": f, "i": i} for f, xs in exported.items() for i, x in enumerate(xs)]
+    again = {(r["file"], r["i"]): r["house_predicted"] for r in model.transform(spark.createDataFrame(records)).collect()}
+    place = Counter()
+    for r in sorted(out.collect(), key=lambda r: (r["file_name"], r["line_no"])):
+        assert r["house_predicted"] == again[r["file_name"], place[r["file_name"]]]
+        place[r["file_name"]] += 1
+
+
 def test_best_trial_is_saved_and_predicts_as_logged(spark, sf0001):
     trials = retraining.tune_tree_trials(spark, sf0001, trials=3).collect()
     before = M.latest_model_entry(spark, training.model_root(spark, sf0001))

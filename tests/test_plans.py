@@ -55,12 +55,15 @@ def test_payloads_are_parsed_once_per_row(spark, sf001):
 
 def test_rows_of_a_common_value_are_dealt_out_in_joins(spark, sf001):
     from housewright.plans import scoring, training
+    from housewright.sources.delimited import judge_lines
 
+    lines = spark.read.parquet(f"{sf001}/roster_file_lines.parquet")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for job, key in ((training.one_hot_encode, "value"), (scoring.read_roster_file, "file_name")):
-            joins = [line for line in _plan(job(spark, sf001)).splitlines() if "Join" in line and f"{key}#" in line]
+        encoded, judged = training.one_hot_encode(spark, sf001), judge_lines(lines, scoring.ROSTER_FILE_COLUMNS)
+        for df, key in ((encoded, "value"), (judged, "file_name")):
+            joins = [line for line in _plan(df).splitlines() if "Join" in line and f"{key}#" in line]
             assert joins and all("_part#" in line or "_prefix#" in line for line in joins), joins
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
