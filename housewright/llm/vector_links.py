@@ -3,12 +3,17 @@
 Random hyperplanes sort the vectors so that close ones tend to lie together,
 which gives each a first list of neighbours.  Then neighbours of neighbours are
 compared, again and again: who is near a vector is often near its neighbours.
-Lists full of links grow.  Links connect vectors into components, within which
-all pairs are compared in blocks, so no list length limits what is found.
+Links connect vectors into components.  Vectors whose lists are full of links may
+have more, so they are searched again for neighbours in other components, until
+no list is full.  Within components all pairs are compared in blocks, so no list
+length limits what is found.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -36,23 +41,27 @@ def _unit_rows(batches):
         yield batch.drop(columns="vector")
 
 
-def _pairs(nodes: np.ndarray, near: np.ndarray, wanted: int, least: float) -> np.ndarray:
-    """Rows (a, b, cosine) of the ``wanted`` nearest of each node that reach ``least``."""
+def _pairs(nodes: np.ndarray, groups: np.ndarray, near: np.ndarray, wanted: int, least: float) -> np.ndarray:
+    """Rows (a, b, cosine, apart) of each node's ``wanted`` nearest, and as many of other groups, that reach ``least``."""
     near = near.copy()
     np.fill_diagonal(near, -2)
     wanted = min(wanted, len(nodes) - 1)
     if wanted < 1:
         return np.zeros(0, _EDGE)
-    best = np.argpartition(-near, wanted - 1, axis=1)[:, :wanted]
-    rows, columns = np.nonzero(np.take_along_axis(near, best, 1) >= least)
-    columns = best[rows, columns]
+    apart = groups[:, None] != groups
+    chosen = np.zeros(near.shape, bool)
+    for cosines in (near, np.where(apart, near, -2)):
+        best = np.argpartition(-cosines, wanted - 1, axis=1)[:, :wanted]
+        rows, columns = np.nonzero(np.take_along_axis(cosines, best, 1) >= least)
+        chosen[rows, best[rows, columns]] = True
+    rows, columns = np.nonzero(chosen)
     out = np.empty(len(rows), _EDGE)
-    out["a"], out["b"], out["cosine"] = nodes[rows], nodes[columns], near[rows, columns]
+    out["a"], out["b"], out["cosine"], out["apart"] = nodes[rows], nodes[columns], near[rows, columns], apart[rows, columns]
     return out
 
 
-_EDGE = np.dtype([("a", np.int64), ("b", np.int64), ("cosine", float)])
-_EDGES = "a bigint, b bigint, cosine double"
+_EDGE = np.dtype([("a", np.int64), ("b", np.int64), ("cosine", float), ("apart", bool)])
+_EDGES = "a bigint, b bigint, cosine double, apart boolean"
 
 
 def _frame(parts: list[np.ndarray], kind: np.dtype = _EDGE) -> pd.DataFrame:
@@ -74,25 +83,26 @@ def _sorted_neighbours(vectors: DataFrame, trees: int, wanted: int, least: float
         for batch in batches:
             found = []
             for _, part in batch.groupby(["space", "tree"], sort=False):
-                nodes, units = part["node"].to_numpy(), np.stack(part["unit"])
+                nodes, groups, units = part["node"].to_numpy(), part["group"].to_numpy(), np.stack(part["unit"])
                 for i in range(0, len(nodes), _BLOCK):
                     near = units[i : i + _BLOCK] @ units[i : i + _BLOCK].T
-                    found.append(_pairs(nodes[i : i + _BLOCK], near, wanted, least))
+                    found.append(_pairs(nodes[i : i + _BLOCK], groups[i : i + _BLOCK], near, wanted, least))
             yield _frame(found)
 
-    kinds = "space string, node bigint, unit array<double>, tree int, code int"
-    coded = vectors.select("space", "node", "unit").mapInPandas(codes, kinds)
+    kinds = "space string, node bigint, group bigint, unit array<double>, tree int, code int"
+    coded = vectors.select("space", "node", "group", "unit").mapInPandas(codes, kinds)
     order = ["space", "tree", "code", "node"]
     return coded.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(blocks, _EDGES)
 
 
 def _nearest(edges: DataFrame, wanted: int, link: float) -> DataFrame:
-    """The nearest neighbours of each vector, ``wanted`` of them, or four times as many where all those are links."""
-    listed = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    listed = listed.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("cosine", "b")), asc=False).alias("near"))
-    saturated = F.coalesce(F.get("near", F.lit(wanted - 1))["cosine"] >= link, F.lit(False))
-    kept = F.slice("near", 1, F.when(saturated, 4 * wanted).otherwise(wanted))
-    return listed.select("a", F.explode(kept).alias("n")).select("a", "n.b", "n.cosine")
+    """The ``wanted`` nearest neighbours of each vector, and as many of other groups, or four times as many where all those are links."""
+    listed = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.first("apart").alias("apart"))
+    listed = listed.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("cosine", "b", "apart")), asc=False).alias("near"))
+    listed = listed.withColumn("others", F.filter("near", lambda n: n["apart"]))
+    full = F.coalesce(F.get("others", F.lit(wanted - 1))["cosine"] >= link, F.lit(False))
+    kept = F.array_union(F.slice("near", 1, wanted), F.slice("others", 1, F.when(full, 4 * wanted).otherwise(wanted)))
+    return listed.select("a", F.explode(kept).alias("n")).select("a", "n.b", "n.cosine", "n.apart")
 
 
 def _through_neighbours(edges: DataFrame, vectors: DataFrame, wanted: int, least: float) -> DataFrame:
@@ -101,19 +111,57 @@ def _through_neighbours(edges: DataFrame, vectors: DataFrame, wanted: int, least
     sizes = both.groupBy("a").agg(F.expr(f"count(*) div {_SHARED}").alias("more"))
     # A vector near very many others gets several lists.
     parted = both.join(store(sizes, "neighbour_counts"), "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("more") + 1))
-    lists = parted.join(vectors.select(F.col("node").alias("b"), "unit"), "b").groupBy("a", "part").agg(
-        F.collect_list("b").alias("nodes"), F.flatten(F.collect_list("unit")).alias("units")
+    lists = parted.join(vectors.select(F.col("node").alias("b"), "group", "unit"), "b").groupBy("a", "part").agg(
+        F.collect_list("b").alias("nodes"), F.collect_list("group").alias("groups"), F.flatten(F.collect_list("unit")).alias("units")
     )
 
     def compare(batches):
         for batch in batches:
             found = []
-            for nodes, units in zip(batch["nodes"], batch["units"], strict=True):
+            for nodes, groups, units in batch.itertuples(index=False):
                 units = units.reshape(len(nodes), -1)
-                found.append(_pairs(np.asarray(nodes), units @ units.T, wanted, least))
+                found.append(_pairs(nodes, groups, units @ units.T, wanted, least))
             yield _frame(found)
 
-    return lists.select("nodes", "units").mapInPandas(compare, _EDGES)
+    return lists.select("nodes", "groups", "units").mapInPandas(compare, _EDGES)
+
+
+def _neighbours(vectors: DataFrame, trees: int, wanted: int, link: float, rounds: int, seed: int) -> DataFrame:
+    """Edges from each vector to its nearest neighbours, in its own ``group`` and in others."""
+    # Two links of one vector are at most twice the link's angle apart.
+    least = 2 * link**2 - 1
+    edges = store(_nearest(_sorted_neighbours(vectors, trees, wanted, least, seed), wanted, link), "neighbours")
+    n = edges.count()
+    for _ in range(rounds):
+        improved = edges.union(_through_neighbours(edges, vectors, wanted, least))
+        edges, before = store(_nearest(improved, wanted, link), "neighbours"), n
+        n = edges.count()
+        if n <= 1.01 * before:
+            break
+    return edges
+
+
+def _connected(vectors: DataFrame, group: DataFrame | None, trees: int, wanted: int, link: float, rounds: int, seed: int) -> DataFrame:
+    """``node``, ``component`` of linked vectors, from those known (``group``) and a search for links between them.
+
+    If two vectors meet in the search but neither lists the other, both lists are
+    full of nearer links.  So only vectors with full lists are searched again, now
+    for links that leave their component.  Each search joins components, so it ends.
+    """
+    searched = vectors
+    for again in count():
+        if group is None:
+            grouped = searched.withColumn("group", F.col("node"))
+        else:
+            grouped = store(searched.join(group, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component"), "grouped")
+        edges = _neighbours(grouped, trees, wanted, link, rounds, seed + 1000 * again)
+        links = edges.where(F.col("apart") & (F.col("cosine") >= link))
+        full = store(links.groupBy("a").count().where(F.col("count") >= wanted).select(F.col("a").alias("node")), "full_lists")
+        known = [] if group is None else [group.select(F.col("node").alias("a"), F.col("component").alias("b"))]
+        group = components(reduce(DataFrame.union, known, links.select("a", "b")))
+        if full.isEmpty():
+            return group
+        searched = vectors.join(full, "node", "left_semi")
 
 
 def _count_links(members: DataFrame, link: float) -> DataFrame:
@@ -172,7 +220,7 @@ def vector_links(
     Vectors of equal label and dimension link if their cosine is at least
     ``link``.  ``component`` is the smallest id that links reach.  A sample is
     compared with all vectors; while fewer than ``recall`` of its links are
-    found, further orders are searched, up to ``attempts`` times.
+    found, further orders are searched, and after ``attempts`` an error is raised.
 
     Rows whose label or vector is null, and vectors that are zero or hold null
     or non-finite components, link with nothing.  Copies of a vector link to one
@@ -189,24 +237,16 @@ def vector_links(
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in found.schema if f.name != "vector")
     found = store(found.mapInPandas(_unit_rows, kinds + ", unit array<double>"), "vectors")
 
-    # Two links of one vector are at most twice the link's angle apart.
-    least = 2 * link**2 - 1
-    edges = None
+    group = None
     for attempt in range(attempts):
-        more = _sorted_neighbours(found, trees, neighbours, least, seed + attempt)
-        edges = store(_nearest(more if edges is None else edges.union(more), neighbours, link), "neighbours")
-        n = edges.count()
-        for _ in range(rounds):
-            improved = edges.union(_through_neighbours(edges, found, neighbours, least))
-            edges, before = store(_nearest(improved, neighbours, link), "neighbours"), n
-            n = edges.count()
-            if n <= 1.01 * before:
-                break
-        group = components(edges.where(F.col("cosine") >= link).select("a", "b"))
+        group = _connected(found, group, trees, neighbours, link, rounds, seed + attempt)
         members = found.join(group, "node").select("component", "node", "copies", "unit")
         links = store(_count_links(members, link), "links")
-        if _recall(found, links, link) >= recall:
+        reached = _recall(found, links, link)
+        if reached >= recall:
             break
+    else:
+        raise RuntimeError(f"{attempts} searches found {reached:.1%} of a sample's links; {recall:.1%} are wanted")
 
     whole = found.select("space", "h", "g", "node", "lowest", "copies").join(group, "node", "left").join(links, "node", "left")
     whole = store(whole.withColumn("component", F.coalesce("component", "node")), "linked")

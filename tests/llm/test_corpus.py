@@ -269,6 +269,20 @@ def test_vector_links(spark):
     assert vector_links.near_vectors(df.limit(0)).collect() == []
 
 
+def test_vector_links_between_tight_groups(spark):
+    draw = np.random.default_rng(6)
+    centres = np.linalg.qr(draw.normal(size=(32, 32)))[0]
+    # Two groups of 600: cosine about 0.99 within each, 0.94 between them.
+    middles = [centres[0], 0.95 * centres[0] + (1 - 0.95**2) ** 0.5 * centres[1]]
+    vectors = np.concatenate([m + draw.normal(size=(600, 32)) * 0.1 / 32**0.5 for m in middles])
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = (units @ units.T >= 0.93).sum(1) - 1
+    assert linked.min() > 600
+    found = by_id(vector_links.vector_links(df, trees=1, rounds=1))
+    assert all((found[i].n_links, found[i].component) == (linked[i], 0) for i in range(len(vectors)))
+
+
 def test_quality_rules_hold_out(spark):
     draw = random.Random(3)
     words = [f"{a}{b}" for a in ("sta", "lo", "mer", "ti") for b in ("ne", "ran", "s", "vel", "dor")]
