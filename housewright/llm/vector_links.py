@@ -26,6 +26,18 @@ _BLOCK = 256  # vectors compared with one another at once
 _SHARED = 32  # neighbours of one vector compared at once
 _BITS = 24
 _AUDITED = 1000
+_AT_ONCE = 8  # orders made at once, so that disk use doesn't grow with their number
+_MEETING = 0.995  # chance that two vectors that just link are compared in one of the orders
+
+
+def _orders(n: int, link: float) -> int:
+    """How many orders of ``n`` vectors it takes for that chance, even if no other vector is near the two.
+
+    A hyperplane parts two vectors with a chance of their angle by half a turn,
+    and as many must not part them as it takes to get down to half a block.
+    """
+    together = (1 - np.arccos(link) / np.pi) ** max(np.log2(max(n, 1) / (_BLOCK / 2)), 1)
+    return int(np.ceil(np.log(1 - _MEETING) / np.log1p(-min(together, _MEETING))))
 
 
 def _usable(vector: str) -> Column:
@@ -68,13 +80,13 @@ def _frame(parts: list[np.ndarray], kind: np.dtype = _EDGE) -> pd.DataFrame:
     return pd.DataFrame(np.concatenate(parts) if parts else np.zeros(0, kind))
 
 
-def _sorted_neighbours(vectors: DataFrame, trees: int, wanted: int, least: float, seed: int) -> DataFrame:
+def _sorted_neighbours(vectors: DataFrame, trees: int, wanted: int, least: float, seed: list[int]) -> DataFrame:
     """Edges between vectors that lie close in one of several orders by random hyperplanes."""
 
     def codes(batches):
         for batch in batches:
             for size, part in batch.groupby(batch["unit"].map(len)):
-                planes = np.random.default_rng([seed, size]).normal(size=(size, trees * _BITS))
+                planes = np.random.default_rng([*seed, size]).normal(size=(size, trees * _BITS))
                 above = (np.stack(part["unit"]) @ planes > 0).reshape(len(part), trees, _BITS)
                 code = above @ (1 << np.arange(_BITS - 1, -1, -1))
                 yield pd.concat([part.assign(tree=tree, code=code[:, tree]) for tree in range(trees)])
@@ -126,11 +138,16 @@ def _through_neighbours(edges: DataFrame, vectors: DataFrame, wanted: int, least
     return lists.select("nodes", "groups", "units").mapInPandas(compare, _EDGES)
 
 
-def _neighbours(vectors: DataFrame, trees: int, wanted: int, link: float, rounds: int, seed: int) -> DataFrame:
+def _neighbours(vectors: DataFrame, trees: int, wanted: int, link: float, rounds: int, seed: list[int]) -> DataFrame:
     """Edges from each vector to its nearest neighbours, in its own ``group`` and in others."""
     # Two links of one vector are at most twice the link's angle apart.
     least = 2 * link**2 - 1
-    edges = store(_nearest(_sorted_neighbours(vectors, trees, wanted, least, seed), wanted, link), "neighbours")
+    largest = vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+    edges = vectors.sparkSession.createDataFrame([], _EDGES)
+    orders = max(trees, _orders(largest, link))
+    for done in range(0, orders, _AT_ONCE):
+        more = _sorted_neighbours(vectors, min(_AT_ONCE, orders - done), wanted, least, [*seed, done])
+        edges = store(_nearest(edges.union(more), wanted, link), "neighbours")
     n = edges.count()
     for _ in range(rounds):
         improved = edges.union(_through_neighbours(edges, vectors, wanted, least))
@@ -141,7 +158,7 @@ def _neighbours(vectors: DataFrame, trees: int, wanted: int, link: float, rounds
     return edges
 
 
-def _connected(vectors: DataFrame, group: DataFrame | None, trees: int, wanted: int, link: float, rounds: int, seed: int) -> DataFrame:
+def _connected(vectors: DataFrame, group: DataFrame | None, trees: int, wanted: int, link: float, rounds: int, seed: list[int]) -> DataFrame:
     """``node``, ``component`` of linked vectors, from those known (``group``) and a search for links between them.
 
     If two vectors meet in the search but neither lists the other, both lists are
@@ -154,7 +171,7 @@ def _connected(vectors: DataFrame, group: DataFrame | None, trees: int, wanted:
             grouped = searched.withColumn("group", F.col("node"))
         else:
             grouped = store(searched.join(group, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component"), "grouped")
-        edges = _neighbours(grouped, trees, wanted, link, rounds, seed + 1000 * again)
+        edges = _neighbours(grouped, trees, wanted, link, rounds, [*seed, again])
         links = edges.where(F.col("apart") & (F.col("cosine") >= link))
         full = store(links.groupBy("a").count().where(F.col("count") >= wanted).select(F.col("a").alias("node")), "full_lists")
         known = [] if group is None else [group.select(F.col("node").alias("a"), F.col("component").alias("b"))]
@@ -188,27 +205,27 @@ def _count_links(members: DataFrame, link: float) -> DataFrame:
     return pairs.mapInPandas(compare, "node bigint, n bigint").groupBy("node").agg(F.sum("n").alias("n"))
 
 
-def _recall(vectors: DataFrame, links: DataFrame, link: float) -> float:
-    """Share of the links of a drawn sample that were found, by comparing it with every vector."""
+def _recall(vectors: DataFrame, links: DataFrame, link: float, few: int) -> float:
+    """Mean share found of a drawn vector's links to others, by comparing it with every vector.
+
+    Vectors with at most ``few`` links and those with more are judged apart, and
+    the lower mean counts, so that large groups can't hide what small ones miss.
+    """
     sample = vectors.orderBy(F.xxhash64("node"), "node").limit(_AUDITED).select("space", "node", "unit").toPandas()
-    if not len(sample):
-        return 1.0
-    spaces = {space: np.stack(part["unit"]) for space, part in sample.groupby("space")}
+    spaces = {space: (part["node"].to_numpy(), np.stack(part["unit"])) for space, part in sample.groupby("space")}
 
     def compare(batches):
         for batch in batches:
-            n = sum(
-                int(((spaces[space] @ np.stack(part["unit"]).T >= link) @ part["copies"].to_numpy()).sum())
-                for space, part in batch.groupby("space")
-                if space in spaces
-            )
-            yield pd.DataFrame({"n": [n]})
+            for space, part in batch.groupby("space"):
+                if space in spaces:
+                    nodes, units = spaces[space]
+                    yield pd.DataFrame({"node": nodes, "there": (units @ np.stack(part["unit"]).T >= link) @ part["copies"].to_numpy()})
 
-    there = vectors.select("space", "unit", "copies").mapInPandas(compare, "n bigint").agg(F.sum("n")).first()[0]
-    drawn = vectors.sparkSession.createDataFrame(sample[["node"]])
-    drawn = vectors.join(F.broadcast(drawn), "node").join(links, "node", "left")
-    found, own = drawn.agg(F.sum(F.coalesce("n", "copies")), F.sum("copies")).first()
-    return (found - own) / (there - own) if there > own else 1.0
+    there = vectors.select("space", "unit", "copies").mapInPandas(compare, "node bigint, there bigint").groupBy("node").agg(F.sum("there").alias("there"))
+    drawn = vectors.select("node", "copies").join(F.broadcast(there), "node").join(links, "node", "left")
+    drawn = drawn.select((F.col("there") - F.col("copies")).alias("there"), (F.coalesce("n", "copies") - F.col("copies")).alias("found"))
+    shares = drawn.where("there > 0").groupBy(F.col("there") > few).agg(F.avg(F.col("found") / F.col("there")).alias("share"))
+    return min((row["share"] for row in shares.collect()), default=1.0)
 
 
 def vector_links(
@@ -218,7 +235,8 @@ def vector_links(
     """``id``, ``n_links`` and ``component`` for each row.
 
     Vectors of equal label and dimension link if their cosine is at least
-    ``link``.  ``component`` is the smallest id that links reach.  A sample is
+    ``link``.  ``component`` is the smallest id that links reach.  At least
+    ``trees`` orders are searched, more for more vectors.  A sample is
     compared with all vectors; while fewer than ``recall`` of its links are
     found, further orders are searched, and after ``attempts`` an error is raised.
 
@@ -239,10 +257,10 @@ def vector_links(
 
     group = None
     for attempt in range(attempts):
-        group = _connected(found, group, trees, neighbours, link, rounds, seed + attempt)
+        group = _connected(found, group, trees, neighbours, link, rounds, [seed, attempt])
         members = found.join(group, "node").select("component", "node", "copies", "unit")
         links = store(_count_links(members, link), "links")
-        reached = _recall(found, links, link)
+        reached = _recall(found, links, link, neighbours)
         if reached >= recall:
             break
     else:

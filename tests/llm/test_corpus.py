@@ -283,6 +283,21 @@ def test_vector_links_between_tight_groups(spark):
     assert all((found[i].n_links, found[i].component) == (linked[i], 0) for i in range(len(vectors)))
 
 
+def test_vector_links_of_lone_pairs_beside_a_large_group(spark):
+    draw = np.random.default_rng(7)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    far = unit(draw.normal(size=(4000, 64)))
+    aside = draw.normal(size=(400, 64))
+    aside = unit(aside - (aside * far[:400]).sum(1, keepdims=True) * far[:400])
+    pairs = 0.935 * far[:400] + (1 - 0.935**2) ** 0.5 * aside
+    group = far[-1] + draw.normal(size=(300, 64)) * 0.01
+    vectors = np.concatenate([far, pairs, group])
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    found = by_id(vector_links.vector_links(df, trees=2))
+    assert sum(found[4000 + i].component == i for i in range(400)) >= 0.98 * 400
+    assert found[4400].n_links == 300
+
+
 def test_quality_rules_hold_out(spark):
     draw = random.Random(3)
     words = [f"{a}{b}" for a in ("sta", "lo", "mer", "ti") for b in ("ne", "ran", "s", "vel", "dor")]
