@@ -12,11 +12,11 @@ import pyarrow as pa
 CHUNK_BYTES = 256 << 10
 
 _rng = np.random.default_rng(7)
-_BYTE_VALUES = _rng.integers(1, 2**64, 256, dtype=np.uint64)
+BYTE_VALUES = _rng.integers(1, 2**64, 256, dtype=np.uint64)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-_WHITE_SPACE = np.zeros(256, bool)
-_WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _powers = {}
 
 
@@ -47,7 +47,10 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 @dataclass
 class Words:
-    """Words of a run of texts.  ``doc`` is each word's row; ``first`` each row's first word."""
+    """Words of a run of texts.  ``doc`` is each word's row; ``first`` each row's first word.
+
+    ``bounds`` says where in ``data`` each row's bytes start, and where the last row's end.
+    """
 
     rows: slice
     data: np.ndarray
@@ -55,9 +58,10 @@ class Words:
     ends: np.ndarray
     doc: np.ndarray
     first: np.ndarray
+    bounds: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        return span_hashes(_BYTE_VALUES[self.data], self.starts, self.ends)
+        return span_hashes(BYTE_VALUES[self.data], self.starts, self.ends)
 
     def pieces(self, size: int) -> Words:
         """The words cut into pieces of at most ``size`` bytes."""
@@ -68,7 +72,7 @@ class Words:
         doc = self.doc[word]
         return Words(
             self.rows, self.data, starts, np.minimum(starts + size, self.ends[word]), doc,
-            np.searchsorted(doc, np.arange(len(self.first))),
+            np.searchsorted(doc, np.arange(len(self.first))), self.bounds,
         )
 
 
@@ -85,7 +89,7 @@ def find_words(texts: pa.Array) -> Iterator[Words]:
         data = whole[offsets[row] : offsets[stop]]
         bounds = offsets[row : stop + 1] - offsets[row]
         word = np.zeros(len(data) + 1, bool)
-        word[:-1] = ~_WHITE_SPACE[data]
+        word[:-1] = ~WHITE_SPACE[data]
         before = np.zeros(len(data) + 1, bool)
         before[1:] = word[:-1]
         before[bounds] = False
@@ -94,5 +98,5 @@ def find_words(texts: pa.Array) -> Iterator[Words]:
         after[bounds] = False
         ends = np.flatnonzero(word[:-1] & ~after[1:]) + 1
         doc = np.searchsorted(bounds, starts, "right") - 1
-        yield Words(slice(row, stop), data, starts, ends, doc, np.searchsorted(doc, np.arange(stop - row)))
+        yield Words(slice(row, stop), data, starts, ends, doc, np.searchsorted(doc, np.arange(stop - row)), bounds)
         row = stop
