@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housewright.llm import (
-    backoff, decontaminate, language_id, line_dedup, quality_rules, repeated_spans, sentencepiece_spans, simhash, text_rules, vector_links,
+    backoff, decontaminate, language_id, line_dedup, quality_rules, repeated_spans, sentencepiece_spans, simhash, text_rules,
+    token_alignment, vector_links,
 )
 from housewright.llm.tables import in_fold
 from housewright.sources.tables import read_table
@@ -79,3 +80,8 @@ def apply_text_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by quality rules that lose few good texts of any language."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return text_rules.apply_rules(docs, labels).withColumnRenamed("id", "doc_id")
+
+
+def align_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens that two tokenizers cut every document into."""
+    return token_alignment.alignment_digests(read_table(spark, data_dir, "documents"))
