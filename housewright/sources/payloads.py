@@ -5,11 +5,14 @@ use Spark's VARIANT type: ``try_parse_json`` rejects text that is not JSON,
 and ``schema_of_variant`` tells a string from a number, so a record with
 ``"Wand": 5`` is caught even though a string-typed ``from_json`` would quietly
 turn the number into ``"5"``.  Everything stays in the JVM.
+
+A record may name a field twice, and the last value counts.  Spark accepts that only
+by a setting of the session, which every function here that takes a DataFrame makes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The twelve string fields of one scoring record, in payload order.
@@ -27,6 +30,11 @@ REASON_NOT_ARRAY = "not_array"
 REASON_BAD_RECORD = "bad_record"
 
 
+def accept_repeated_fields(spark: SparkSession) -> None:
+    """Let the session parse JSON objects that name a field more than once."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -90,6 +98,7 @@ def object_count(payload: str | Column) -> Column:
 
 def _parsed(df: DataFrame, column: str, fields: list[str]) -> DataFrame:
     """Parse each payload once: the parsed value, its elements and its reason side by side."""
+    accept_repeated_fields(df.sparkSession)
     with_value = df.withColumn("_parsed", _parse(F.col(column)))
     with_elements = with_value.withColumn("_elements", F.try_variant_get("_parsed", "$", "array<variant>"))
     return with_elements.withColumn(

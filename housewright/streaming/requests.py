@@ -1,39 +1,36 @@
 """Structured Streaming jobs over scoring requests.
 
-Requests are read as a file stream of the request table.  First deliveries
-are kept by one stateful query in a durable table that the quarantine, the
-scorer and the hourly counts read as streams.  Each job writes to a file sink
-with a checkpoint under the shared work folder: the sink's commit
-log and the checkpointed state make output exactly-once, and a job restarted
-after a stop resumes from its checkpoint without losing or repeating rows.
-Each function runs its query over everything available (``availableNow``)
-and returns the sink's contents as a DataFrame.
-
-Repeated deliveries of a request are dropped with state kept per request_id
-(RocksDB state store when configured), so a retry is recognised however late
-it arrives.  The delivery that is kept is the earliest one of the first
-micro-batch in which the request appears, as in the batch jobs, so a request
-whose deliveries differ is judged on the same payload either way.
+Each job is one query over the request table, read as a file stream.  Spark keeps
+the first delivery of every request in its own state store, so a retry is
+recognised however late it arrives.  What a micro-batch adds to the job's tables
+goes into a folder of its own for every attempt to write it, and readers take each
+batch's last attempt: a job that was stopped anywhere resumes from its checkpoint
+without losing or repeating rows.  Each function runs its query over everything
+available (``availableNow``) and returns the job's table.
+
+The delivery that counts is the earliest one of the first micro-batch in which the
+request appears; with requests arriving in ``received_at`` order that is the
+earliest of all, as in the batch jobs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import TimestampType
 
 from housewright.operators.model import PREDICTION_COL
-from housewright.sources.payloads import check_payloads, explode_records, object_count
-from housewright.sources.tables import SCORE_REQUEST_SCHEMA, SCORE_REQUESTS, read_table_stream, table_path
-from housewright.workspace import dataset_tag, work_path
+from housewright.sources.payloads import accept_repeated_fields, check_payloads, explode_records, object_count
+from housewright.sources.tables import SCORE_REQUEST_SCHEMA, SCORE_REQUESTS, read_table_stream
+from housewright.workspace import dataset_tag, read_written, work_path
 
 # Layout version of stream checkpoints; bumped when a query's plan changes.
-STREAM_FORMAT = "5"
+STREAM_FORMAT = "6"
 LATENESS_HOURS = 24
+# Keeps state on the executors' disks instead of in their memory.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,63 +38,74 @@ def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_stream(spark, data_dir, SCORE_REQUESTS, SCORE_REQUEST_SCHEMA)
 
 
-def _stream_paths(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    root = work_path(spark, "streams", f"{job}_v{STREAM_FORMAT}", dataset_tag(data_dir))
-    return f"{root}/output", f"{root}/checkpoint"
-
-
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a request's earliest delivery of the batch it first appears in, once."""
-    frames = list(batches)
-    if state.exists:
-        return
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    state.update((True,))
-    yield rows.loc[[rows["received_at"].idxmin()]]
-
-
-def first_delivery_stream(requests: DataFrame) -> DataFrame:
-    """Each request once per stream, however many times and however late it is delivered."""
-    # pandas holds times in the session's zone, where an hour comes twice when clocks go back; numbers stay as they are.
-    times = [field.name for field in requests.schema if isinstance(field.dataType, TimestampType)]
-    numbered = requests.withColumns({name: F.unix_micros(name) for name in times})
-    first = numbered.groupBy("request_id").applyInPandasWithState(
-        _first_delivery,
-        outputStructType=numbered.schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+def new_deliveries(requests: DataFrame) -> DataFrame:
+    """Each request in the micro-batch where it first appears, as its earliest delivery there.
+
+    To be written in update mode: a later delivery updates the request's state,
+    but the batch it first came with no longer is the latest one.
+    """
+    columns = [c for c in requests.columns if c != "request_id"]
+    # A batch has one time, which Spark logs and uses again if the batch is repeated.
+    seen = requests.withColumn("_batch_time", F.current_timestamp()).groupBy("request_id").agg(
+        F.min_by(F.struct(*columns), "received_at").alias("_first"),
+        F.min("_batch_time").alias("_since"),
+        F.max("_batch_time").alias("_latest"),
     )
-    return first.withColumns({name: F.timestamp_micros(name) for name in times})
+    return seen.where("_since = _latest").select("request_id", "_first.*")
 
 
-def _run_to_sink(query_df: DataFrame, output: str, checkpoint: str) -> None:
-    query = (
-        query_df.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+def committed(spark: SparkSession, table: str) -> DataFrame | None:
+    """A job's table: of every batch what the last attempt wrote, or None before the first batch."""
+    rows = read_written(spark, table)
+    if rows is None:
+        return None
+    attempts = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(attempts, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
-def first_delivery_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First deliveries of requests as a stream, kept in a durable table.
+def run_requests(
+    spark: SparkSession, data_dir: str, job: str, outputs: dict[str, Callable[[DataFrame], DataFrame]],
+    follow_ups: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] | None = None,
+) -> dict[str, DataFrame]:
+    """Bring a job's tables up to date with all requests that have arrived, and return them.
 
-    One streaming query keeps per-request state and appends each request's first
-    delivery to a file-sink table; the quarantine, the scorer and the hourly
-    counts read that table as a stream of committed files, so the state is kept
-    once for all of them.
+    Each of ``outputs`` makes one table's new rows from a batch of first deliveries,
+    which are stored before, in the table ``first``.  ``follow_ups`` make theirs from
+    another table, with all batches up to this one and their number in ``batch``.
     """
-    output, checkpoint = _stream_paths(spark, data_dir, "first_deliveries")
-    _run_to_sink(first_delivery_stream(request_stream(spark, data_dir)), output, checkpoint)
-    return spark.readStream.schema(SCORE_REQUEST_SCHEMA).parquet(output)
+    root = work_path(spark, "streams", f"{job}_v{STREAM_FORMAT}", dataset_tag(data_dir))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        place = f"batch={batch_id}/attempt={time.time_ns()}"
+        batch.write.parquet(f"{root}/first/{place}")
+        first = batch.sparkSession.read.schema(batch.schema).parquet(f"{root}/first/{place}")
+        for name, output in outputs.items():
+            output(first).write.parquet(f"{root}/{name}/{place}")
+        for name, (source, output) in (follow_ups or {}).items():
+            output(committed(batch.sparkSession, f"{root}/{source}")).write.parquet(f"{root}/{name}/{place}")
+
+    accept_repeated_fields(spark)
+    option, store = _STATE_STORE
+    before = spark.conf.get(option, None)
+    spark.conf.set(option, store)
+    try:  # a query keeps the settings that it starts with
+        query = (
+            new_deliveries(request_stream(spark, data_dir))
+            .writeStream.foreachBatch(write)
+            .option("checkpointLocation", f"{root}/checkpoint")
+            .outputMode("update")
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.unset(option) if before is None else spark.conf.set(option, before)
+    query.awaitTermination()
+    nothing = spark.createDataFrame([], SCORE_REQUEST_SCHEMA)
+    tables = {name: committed(spark, f"{root}/{name}") for name in outputs}
+    return {name: output(nothing) if tables[name] is None else tables[name].drop("batch") for name, output in outputs.items()}
 
 
-def quarantine_stream(first: DataFrame) -> DataFrame:
+def malformed(first: DataFrame) -> DataFrame:
     """Malformed payloads of first deliveries, with the reason."""
     return check_payloads(first).where(F.col("reason").isNotNull()).select(
         "request_id", "client_id", "reason", F.col("received_at").alias("first_received_at")
@@ -106,9 +114,7 @@ def quarantine_stream(first: DataFrame) -> DataFrame:
 
 def stream_request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate requests as a stream; append malformed payloads to a quarantine table."""
-    output, checkpoint = _stream_paths(spark, data_dir, "request_quarantine")
-    _run_to_sink(quarantine_stream(first_delivery_source(spark, data_dir)), output, checkpoint)
-    return spark.read.parquet(output)
+    return run_requests(spark, data_dir, "request_quarantine", {"quarantine": malformed})["quarantine"]
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,51 +122,47 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     from housewright.plans.training import ensure_model
 
     model, _, _ = ensure_model(spark, data_dir)
-    stream_request_quarantine(spark, data_dir)
-    records = explode_records(first_delivery_source(spark, data_dir), ["request_id"])
-    scored = model.transform(records).select("request_id", "record_index", PREDICTION_COL)
-    output, checkpoint = _stream_paths(spark, data_dir, "score_requests")
-    _run_to_sink(scored, output, checkpoint)
-    return spark.read.parquet(output)
+
+    def scores(first: DataFrame) -> DataFrame:
+        return model.transform(explode_records(first, ["request_id"])).select("request_id", "record_index", PREDICTION_COL)
+
+    return run_requests(spark, data_dir, "score_requests", {"quarantine": malformed, "scores": scores})["scores"]
 
 
 def hourly_counts(first: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
     """Requests and records per sending hour and model, from first deliveries.
 
-    ``first`` holds each request once, as its earliest delivery (a batch frame
-    or the first-delivery stream).  A request counts in the hour of that
-    delivery's sent_at if it arrived at most ``lateness_hours`` after the hour
-    ended.  On a stream the watermark trails sent_at by the lateness plus one
-    hour, so a window is emitted once no counted delivery can still arrive and
-    its state is dropped.
+    A request counts in the hour of its first delivery's sent_at if that arrived
+    at most ``lateness_hours`` after the hour ended.  ``latest`` is when the last
+    of them arrived.
     """
     # A UTC hour, whatever the session's time zone.
     window_start = F.timestamp_seconds(F.expr("unix_seconds(sent_at) div 3600 * 3600"))
     counted = first.where(F.col("received_at") <= window_start + F.expr(f"INTERVAL {lateness_hours + 1} HOURS"))
-    if first.isStreaming:
-        counted = counted.withWatermark("sent_at", f"{lateness_hours + 1} hours")
-    return (
-        counted.groupBy(F.window("sent_at", "1 hour").alias("w"), "model_name")
-        .agg(F.count(F.lit(1)).cast("long").alias("requests"), F.sum(object_count("payload")).cast("long").alias("records"))
-        .select(F.col("w.start").alias("window_start"), "model_name", "requests", "records")
+    return counted.groupBy(window_start.alias("window_start"), "model_name").agg(
+        F.count(F.lit(1)).cast("long").alias("requests"), F.sum(object_count("payload")).cast("long").alias("records"),
+        F.max("received_at").alias("latest"),
     )
 
 
+def _add_up(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("window_start", "model_name").agg(F.sum("requests").alias("requests"), F.sum("records").alias("records"))
+
+
+def closed_hours(hours: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
+    """Windows that the latest batch closes: the first arrival too late for them is in it."""
+    arrived = F.max(F.unix_micros("latest"))
+    now, batch = hours.agg(arrived, F.max("batch")).first()
+    before = hours.where(F.col("batch") < batch).agg(arrived).first()[0] if now else None
+    closes = F.unix_micros("window_start") + (lateness_hours + 1) * 3_600_000_000
+    return _add_up(hours).where((closes < (now or 0)) & (closes >= (before or 0)))
+
+
 def request_counts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly request and record counts: finished windows from the stream, open ones as of now.
+    """Hourly request and record counts of all windows, open ones as of now.
 
-    The stream reads the first-delivery table and appends each window once it
-    can no longer change.  Windows still open at the end of the available input
-    are computed from the table's earliest deliveries with the same rules, so
-    the result covers every hour.
+    A request is in one batch only, so every batch stores its own counts and no
+    earlier requests are read again.  Windows that can no longer change are
+    appended once to the table ``closed``.
     """
-    from housewright.plans.scoring import first_deliveries
-
-    output, checkpoint = _stream_paths(spark, data_dir, "request_counts_per_hour")
-    _run_to_sink(hourly_counts(first_delivery_source(spark, data_dir)), output, checkpoint)
-    final = spark.read.parquet(output)
-    table = spark.read.parquet(table_path(data_dir, SCORE_REQUESTS))
-    still_open = hourly_counts(first_deliveries(table).drop("deliveries")).join(
-        final, ["window_start", "model_name"], "left_anti"
-    )
-    return final.unionByName(still_open)
+    return _add_up(run_requests(spark, data_dir, "request_counts_per_hour", {"hours": hourly_counts}, {"closed": ("hours", closed_hours)})["hours"])

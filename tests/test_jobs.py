@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from housewright.operators import model as M
 from housewright.plans import dialogue, profiling, retraining, roster, scoring, training
 from housewright.streaming import requests as streams
+from housewright.workspace import dataset_tag, work_path
 
 
 @pytest.fixture(scope="module")
@@ -216,6 +217,31 @@ def test_streams_resume_when_more_requests_arrive(spark, sf001, tmp_path):
     assert quarantine == {r["request_id"]: r["reason"] for r in check_payloads(first).where("reason IS NOT NULL").collect()}
 
 
+def test_a_batch_written_twice_counts_once_and_hours_close_once(spark, tmp_path):
+    # Made-up requests: one an hour, each delivered again much later with another payload.
+    def requests(first: int, last: int, delay: int, payload: str):
+        rows = spark.range(first, last).selectExpr(
+            "id AS request_id", "timestamp_seconds(1767225600 + id * 3600) AS sent_at",
+            f"timestamp_seconds(1767225601 + id * 3600 + {delay}) AS received_at", "'c' AS client_id", "'m' AS model_name", f"'{payload}' AS payload",
+        )
+        rows.write.mode("append").parquet(f"{tmp_path}/score_requests.parquet")
+
+    data = str(tmp_path)
+    root = work_path(spark, "streams", f"request_counts_per_hour_v{streams.STREAM_FORMAT}", dataset_tag(data))
+    for first in (0, 20, 40):
+        requests(first, first + 20, 0, "[{}]")
+        requests(first, first + 20, 50, "[{}, {}]")
+        requests(0, first, 400_000, "[{}, {}, {}]")
+        hours = streams.request_counts_per_hour(spark, data)
+        assert hours.agg(F.sum("requests"), F.sum("records"), F.count("*")).first() == (first + 20,) * 3
+    closed = [row.window_start for row in streams.committed(spark, f"{root}/closed").collect()]
+    # The last request arrives a second after hour 59 begins, so 25 hours are still open.
+    assert len(closed) == len(set(closed)) == 35
+    # An attempt that ended half-way, before the one that lasts.
+    spark.read.parquet(f"{root}/hours/batch=0").drop("attempt").write.parquet(f"{root}/hours/batch=0/attempt=1")
+    assert _hourly(streams.request_counts_per_hour(spark, data)) == _hourly(hours)
+
+
 def test_feature_tables_keep_keys_and_description(spark, sf001):
     first = roster.describe_feature_tables(spark, sf001).collect()
     roster.publish_full_feature_table(spark, sf001)
@@ -328,22 +354,15 @@ def test_feature_table_scores_keep_one_row_per_name(spark, sf001, trained):
 
 @pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/New_York"])
 def test_stream_times_do_not_depend_on_the_session_zone(spark, tmp_path, zone):
-    from housewright.sources.tables import SCORE_REQUEST_SCHEMA
-    from housewright.streaming.requests import first_delivery_stream, hourly_counts
-
     # Made-up requests: 06:30 UTC lies in the hour that New York's clocks repeat on 2026-11-01.
     sent = "timestamp_seconds(1793514600)"
     late = f"{sent} + INTERVAL 24 HOURS 20 MINUTES"
     rows = spark.sql(f"SELECT 1L AS request_id, {sent} AS sent_at, {late} AS received_at, 'c' AS client_id, 'm' AS model_name, '[]' AS payload")
-    rows.write.parquet(f"{tmp_path}/in")
+    rows.write.parquet(f"{tmp_path}/score_requests.parquet")
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        first = first_delivery_stream(spark.readStream.schema(SCORE_REQUEST_SCHEMA).parquet(f"{tmp_path}/in"))
-        query = first.writeStream.format("parquet").option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/state")
-        query.trigger(availableNow=True).start().awaitTermination()
-        kept = spark.read.parquet(f"{tmp_path}/out")
-        assert kept.selectExpr("unix_seconds(sent_at)").first()[0] == 1793514600
-        assert hourly_counts(kept).selectExpr("requests").collect() == [(1,)]
+        hours = streams.request_counts_per_hour(spark, str(tmp_path))
+        assert hours.selectExpr("unix_seconds(window_start)", "requests").collect() == [(1793512800, 1)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)

@@ -181,13 +181,16 @@ def test_payload_reasons_and_records(spark):
         (7, json.dumps([{k.lower(): v for k, v in _record().items()}])),
         (8, json.dumps([_record(extra="y")])),
         (9, '[{"Skills_0": "se\\u00f1or", ' + json.dumps(_record())[1:-1].split(", ", 1)[1] + "}]"),
+        (10, good.replace("{", '{"note": 1, "note": {"a": 2, "a": 3}, ')),
+        (11, json.dumps([_record()]).replace("{", '{"Wand": 5, ')),
+        (12, json.dumps([_record()]).replace("}", ', "Wand": 5}')),
     ]
     df = spark.createDataFrame(payloads, "request_id long, payload string")
     reasons = {r["request_id"]: r["reason"] for r in check_payloads(df).collect()}
     assert reasons == {1: None, 2: None, 3: "null", 4: "not_json", 5: "not_array", 6: "bad_record",
-                       7: "bad_record", 8: None, 9: None}
+                       7: "bad_record", 8: None, 9: None, 10: None, 11: None, 12: "bad_record"}
     recs = {(r["request_id"], r["record_index"]): r for r in explode_records(df, ["request_id"]).collect()}
-    assert sorted(recs) == [(1, 0), (1, 1), (8, 0), (9, 0)]
+    assert sorted(recs) == [(1, 0), (1, 1), (8, 0), (9, 0), (10, 0), (10, 1), (11, 0)]
     assert recs[(1, 0)]["Skills_0"] == " a " and recs[(9, 0)]["Skills_0"] == "señor"
     counts = {r["request_id"]: r["n"] for r in df.select("request_id", object_count("payload").alias("n")).collect()}
     assert counts[1] == 2 and counts[2] == 0 and counts[6] == 1 and counts[5] == 0
