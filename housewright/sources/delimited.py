@@ -14,7 +14,7 @@ import uuid
 from functools import reduce
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from housewright.operators.joins import join_spread
@@ -30,14 +30,72 @@ REASON_QUOTING = "bad_quoting"
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """A headered delimited file read as strings, exactly as they were written.
+    """A headered delimited file, or a folder of them, read as strings exactly as they were written.
 
     Doubled quotes escape a quote, and quoted fields may hold line breaks.  An
-    empty field is null, a quoted empty one the empty string.
+    empty field is null, a quoted empty one the empty string.  Large files are
+    split among tasks.
     """
     # Without a word of its own for null, the reader takes quoted empty fields for null too.
-    null = uuid.uuid4().hex
-    return spark.read.csv(path, sep=sep, header=True, escape='"', inferSchema=False, multiLine=True, nullValue=null, emptyValue="")
+    options = {"sep": sep, "escape": '"', "nullValue": uuid.uuid4().hex, "emptyValue": ""}
+    schema = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, **options).schema
+    records = split_records(spark, path, sep).where("record > 1 and text != ''")
+    quoted = ", ".join(f"`{field.name.replace('`', '``')}` string" for field in schema)
+    return records.select(F.from_csv("text", quoted, options).alias("fields")).select("fields.*")
+
+
+def _states(df: DataFrame, part: list[str], order: str, closed: str, opened: str) -> DataFrame:
+    """Add whether a quoted field is open (1) before each row, if none (``if_closed``) or one (``if_open``) is before the first.
+
+    Columns ``closed`` and ``opened`` say what a row makes of either state.  Rows
+    that make the same of both settle it; between those only turns count.
+    """
+    before = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    turns = F.coalesce(F.sum((F.col(closed) > F.col(opened)).cast("int")).over(before), F.lit(0))
+    df = df.withColumn("_turns", turns)
+    settled = F.last(F.when(F.col(closed) == F.col(opened), F.col(closed) + F.col("_turns")), ignorenulls=True).over(before)
+    df = df.withColumn("_settled", settled)
+    state = lambda first: ((F.coalesce("_settled", F.lit(first)) + F.col("_turns")) % 2).cast("int")
+    return df.withColumns({"if_closed": state(0), "if_open": state(1)}).drop("_turns", "_settled")
+
+
+def split_records(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """``file``, ``record`` (from 1) and ``text`` of every record of delimited files, whose quoted fields may span lines.
+
+    Tasks read lines of byte ranges, not knowing whether theirs begins inside a
+    quoted field.  They prepare both answers; a table with one row for each range
+    then tells which is right, and how many records came before.
+    """
+    s = re.escape(sep)
+    # A quote opens a field only where the field starts.
+    ends_open = rf'^(?:(?:"[^"]*+(?:""[^"]*+)*+"[^{s}]*+|[^"{s}][^{s}]*+|){s})*+"[^"]*+(?:""[^"]*+)*+\z'
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range"),
+        F.monotonically_increasing_id().alias("nth"), "value",
+    )
+    lines = lines.withColumns(
+        {"closed": F.col("value").rlike(ends_open).cast("int"), "opened": F.concat(F.lit('"'), "value").rlike(ends_open).cast("int")}
+    )
+    lines = _states(lines, ["file", "range"], "nth", "closed", "opened")
+    so_far = Window.partitionBy("file", "range").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumns({f"records_{state}": F.sum(1 - F.col(state)).over(so_far) for state in ("if_closed", "if_open")})
+
+    after = lambda state: F.max_by(F.when(F.col(state) == 1, F.col("opened")).otherwise(F.col("closed")), "nth")
+    ranges = lines.groupBy("file", "range").agg(
+        after("if_closed").alias("closed"), after("if_open").alias("opened"),
+        F.max("records_if_closed").alias("n_closed"), F.max("records_if_open").alias("n_open"),
+    )
+    # The first range of a file begins outside quotes.
+    ranges = _states(ranges, ["file"], "range", "closed", "opened").withColumnRenamed("if_closed", "inside")
+    before = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum(F.when(F.col("inside") == 1, F.col("n_open")).otherwise(F.col("n_closed"))).over(before), F.lit(0))
+    ranges = ranges.select("file", "range", "inside", earlier.alias("earlier"))
+
+    own = F.when(F.col("inside") == 1, F.col("records_if_open")).otherwise(F.col("records_if_closed"))
+    numbered = lines.join(ranges, ["file", "range"]).select("file", (F.col("earlier") + own).alias("record"), "range", "nth", "value")
+    parts = F.sort_array(F.collect_list(F.struct("range", "nth", "value")))
+    text = F.array_join(F.transform(parts, lambda part: part["value"]), "\n")
+    return numbered.groupBy("file", "record").agg(F.regexp_replace(text, r"\r\z", "").alias("text"))
 
 
 def import_exports(spark: SparkSession, exports: dict[str, str], folder: str, sep: str = ";") -> DataFrame:
@@ -106,7 +164,7 @@ def judge_lines(lines: DataFrame, columns: list[str], sep: str = ";") -> DataFra
 
     ``lines`` has ``file_name``, ``line_no`` (1-based) and ``line``.  Line 1 of a
     file is its header; a leading U+FEFF is ignored and it must name exactly
-    ``columns`` (in any order).  One trailing carriage return is removed from
+    ``columns`` (in any order, quoted or not).  One trailing carriage return is removed from
     every line and empty lines are skipped.  A data line is valid when it has
     exactly ``len(columns)`` fields and uses quotes only to open, close or
     double inside a field.
@@ -116,12 +174,13 @@ def judge_lines(lines: DataFrame, columns: list[str], sep: str = ";") -> DataFra
         lines.dropDuplicates(["file_name", "line_no"])
         .select("file_name", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line"))
     )
+    pattern = _line_pattern(sep, n)
     header_text = F.regexp_replace(F.col("line"), r"^\x{FEFF}", "")
-    header_fields = F.split(header_text, re.escape(sep))
+    header_fields = F.array(*[_unquote(F.regexp_extract(header_text, pattern, i + 1)) for i in range(n)])
     headers = clean.where(F.col("line_no") == 1).select(
         "file_name",
         F.when(
-            (F.size(header_fields) == n)
+            header_text.rlike(pattern)
             & (F.size(F.array_distinct(header_fields)) == n)
             & F.forall(header_fields, lambda h: h.isin(*columns)),
             F.array(*[F.array_position(header_fields, F.lit(c)).cast("int") for c in columns]),
@@ -130,7 +189,6 @@ def judge_lines(lines: DataFrame, columns: list[str], sep: str = ";") -> DataFra
     data = clean.where((F.col("line_no") > 1) & (F.col("line") != ""))
     joined = join_spread(data, headers, ["file_name"], "line_no", "left")
 
-    pattern = _line_pattern(sep, n)
     matches = F.col("line").rlike(pattern)
     well_formed = F.col("line").rlike(_any_fields_pattern(sep))
     reason = (

@@ -6,6 +6,7 @@ All names and values below are made up for the tests.
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,7 +139,7 @@ LINES = [
     ("f2", 2, "elm;Eve;s;j;l;b"),
     ("f3", 1, "Name;Skills"),
     ("f3", 2, "Fay;s"),
-    ("f4", 1, "Name;Skills;Job;Loyalty;Blood status;Wand"),
+    ("f4", 1, '\ufeff"Name";"Skills";Job;"Loyalty";"Blood status";Wand'),
     ("f4", 2, "Gil;s;j;l;b;w\r\r"),
     ("f4", 3, "Hal;s;j;l;b;w\n"),
 ]
@@ -225,6 +226,37 @@ def test_delimited_reader_and_writer(spark, tmp_path):
     assert sorted(back, key=str) == sorted(rows, key=str)
 
 
+@pytest.mark.parametrize("size", [700, 1 << 20])
+def test_one_quoted_file_is_read_by_several_tasks(spark, tmp_path, size):
+    from housewright.sources.delimited import read_delimited, split_records
+
+    # Made-up values with line breaks, separators and quotes where they are hardest to tell apart.
+    draw = random.Random(3)
+    parts = ["a", ";", '"', "\n", '""', ";;", '";', "\n\n", " ", "é", "long " * 30]
+    rows = [tuple("".join(draw.choices(parts, k=draw.randint(0, 5))) or None for _ in range(3)) for _ in range(400)]
+    rows += [("x\n" * 900, '"\n' * 300, "y"), ("", None, ""), ("z", "z", "z")]
+    quote = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"' if v == "" or set(v) & set(';"\n') else v
+    text = "".join(";".join(map(quote, row)) + "\n" for row in [("N 1", "b`", "c"), *rows])
+    (tmp_path / "in.csv").write_bytes(text.encode())
+    (tmp_path / "stray.csv").write_bytes('N 1;b`;c\r\n12" oak;"q";\r\n\r\n5";x";"a\nb"\r\n'.encode())
+    options = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": 0, "spark.sql.files.minPartitionNum": 1}
+    before = {option: spark.conf.get(option, None) for option in options}
+    for option, value in options.items():
+        spark.conf.set(option, value)
+    try:
+        got = read_delimited(spark, str(tmp_path / "in.csv"))
+        assert got.columns == ["N 1", "b`", "c"]
+        key = lambda row: [(v is not None, v or "") for v in row]
+        assert sorted(map(tuple, got.collect()), key=key) == sorted(rows, key=key)
+        assert (spark.read.text(str(tmp_path / "in.csv")).rdd.getNumPartitions() > 20) == (size == 700)
+        assert split_records(spark, str(tmp_path / "in.csv")).count() == len(rows) + 1
+        both = read_delimited(spark, str(tmp_path)).where("c is null or c = 'a\nb'").where(F.col("`b```").isin("q", 'x"'))
+        assert sorted(map(tuple, both.collect()), key=key) == [('12" oak', "q", None), ('5"', 'x"', "a\nb")]
+    finally:
+        for option, value in before.items():
+            spark.conf.unset(option) if value is None else spark.conf.set(option, value)
+
+
 def test_column_kinds(spark):
     from housewright.operators.profile import profile_columns
 
