@@ -7,6 +7,8 @@ without a Python worker.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,19 +51,26 @@ def with_bigrams(tokens: Column) -> Column:
     return F.concat(tokens, bigrams)
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it from within lambdas."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def term_counts(terms: Column) -> Column:
     """Per-row ``array<struct<term, count>>`` of distinct terms, counted in place.
 
-    Counting inside the row avoids a shuffle of every (row, term) pair; lists
-    are short, so the quadratic scan is cheap.
+    Counting inside the row avoids a shuffle of every (row, term) pair.  Sorted
+    terms make runs, so long texts take little more than their sorting.
     """
-    return F.transform(
-        F.array_distinct(terms),
-        lambda t: F.struct(
-            t.alias("term"),
-            F.size(F.filter(terms, lambda x: x == t)).cast("int").alias("count"),
-        ),
+    ends = lambda terms: F.filter(
+        F.transform(terms, lambda t, i: F.when(~t.eqNullSafe(F.get(terms, i + 1)), F.struct(t.alias("term"), (i + 1).alias("end")))),
+        lambda end: end.isNotNull(),
+    )
+    before = lambda runs, i: F.coalesce(F.get(runs, i - 1)["end"], F.lit(0))
+    counts = lambda runs: F.transform(
+        runs, lambda run, i: F.struct(run["term"].alias("term"), (run["end"] - before(runs, i)).cast("int").alias("count"))
     )
+    return bind(bind(F.sort_array(terms), ends), counts)
 
 
 def word_count(c: str | Column) -> Column:

@@ -103,11 +103,10 @@ def tfidf_long(df: DataFrame, key: str, text_col: str, vocabulary_rows: list) ->
     weighted = ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="_raw").transform(counted)
     normed = Normalizer(p=2.0, inputCol="_raw", outputCol="_w").transform(weighted)
     names = F.array(*[F.lit(t) for t in terms])
-    return (
-        normed.select(key, F.posexplode(vector_to_array("_w")).alias("index", "weight"))
-        .where(F.col("weight") != 0)
-        .select(key, F.element_at(names, F.col("index") + 1).alias("term"), F.col("index").cast("int"), "weight")
-    )
+    entries = F.transform(vector_to_array("_w"), lambda w, i: F.when(w != 0, F.struct(i.alias("index"), w.alias("weight"))))
+    # Only what a row has leaves the row.
+    found = normed.select(key, F.inline(F.filter(entries, lambda entry: entry.isNotNull())))
+    return found.select(key, F.element_at(names, F.col("index") + 1).alias("term"), F.col("index").cast("int"), "weight")
 
 
 def assemble_long(

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from housewright.functions.text import word_count
+from housewright.operators.joins import join_spread
 from housewright.operators.ranking import count_before
 
 NUMERIC_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
@@ -365,9 +366,10 @@ def profile_categorical_associations(spark: SparkSession, df: DataFrame, cols: l
 def profile_numeric_correlations(spark: SparkSession, df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson and Spearman correlation for every pair of numeric columns.
 
-    Each pair uses the rows where both values are present.  Spearman ranks are
-    average ranks computed per pair from value counts with bucketed running
-    sums, so no window holds a whole pair.
+    Each pair uses the rows where both values are present.  Equal pairs of values
+    are counted first and weigh as much as their rows, so what is joined to the
+    ranks has each of them once.  Ranks are average ranks from running sums over
+    bucketed values, so no window holds a whole pair of columns.
     """
     pairs = _pairs(cols)
     both = df.select(
@@ -384,21 +386,32 @@ def profile_numeric_correlations(spark: SparkSession, df: DataFrame, cols: list[
             )
         ),
     ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    cells = both.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("w"))
 
     def avg_rank(value: str) -> DataFrame:
-        counts = both.groupBy("pair", value).agg(F.count(F.lit(1)).alias("_c"))
+        counts = cells.groupBy("pair", value).agg(F.sum("w").alias("_c"))
         return count_before(counts, ["pair"], value, "_c").select(
             "pair", value, (F.col("_before") + (F.col("_c") + 1) / 2.0).alias(f"r{value}")
         )
 
-    ranked = both.join(avg_rank("x"), ["pair", "x"]).join(avg_rank("y"), ["pair", "y"])
+    mean = lambda value: F.sum(F.col("w") * F.col(value)) / F.sum("w")
+    centres = cells.groupBy("pair").agg(
+        F.sum("w").alias("n"), mean("x").alias("mx"), mean("y").alias("my"),
+        ((F.min("x") == F.max("x")) | (F.min("y") == F.max("y"))).alias("constant"),
+    )
+    ranked = join_spread(join_spread(cells, avg_rank("x"), ["pair", "x"], "y"), avg_rank("y"), ["pair", "y"], "x")
+    # One row a pair of columns.
+    ranked = ranked.join(F.broadcast(centres), "pair").withColumns(
+        {"x": F.col("x") - F.col("mx"), "y": F.col("y") - F.col("my"), **{r: F.col(r) - (F.col("n") + 1) / 2 for r in ("rx", "ry")}}
+    )
 
     def pearson(x: str, y: str) -> Column:
-        # Deviations are taken from the mean as rows come in: large values and constant columns stay exact.
-        return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        """From weighted deviations, so large values stay exact."""
+        total = lambda a, b: F.sum(F.col("w") * F.col(a) * F.col(b))
+        return F.when(~F.first("constant"), F.try_divide(total(x, y), F.sqrt(total(x, x)) * F.sqrt(total(y, y))))
 
     stats = ranked.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.sum("w").alias("n"),
         pearson("x", "y").alias("pearson"),
         pearson("rx", "ry").alias("spearman"),
     )

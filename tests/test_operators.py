@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -398,3 +399,13 @@ def test_exact_quantiles_equal_sorted_interpolation(spark):
         for p in (5, 25, 50, 75, 95):
             assert out[c][f"p{p:02d}"] == pytest.approx(np.percentile(values, p))
     assert out["c"]["p50"] is None and out["c"]["count"] == 0
+
+
+def test_terms_of_long_and_odd_rows(spark):
+    draw = random.Random(2)
+    texts = [" ".join(f"w{draw.randint(0, 9000)}" for _ in range(50_000)), "bb aa bb bb", "x", "", None]
+    rows = E.ngram_counts(spark.createDataFrame(list(enumerate(texts)), "k int, t string"), "k", "t").collect()
+    got = {k: {r["ngram"]: r["count"] for r in rows if r["k"] == k} for k in range(len(texts))}
+    for k, text in enumerate(texts):
+        words = [w for w in (text or "").split() if len(w) > 1]
+        assert got[k] == Counter(words + [f"{a} {b}" for a, b in zip(words, words[1:])])
