@@ -339,24 +339,24 @@ def tree_nodes(spark: SparkSession, fitted_path: str, labels: list[str]) -> Data
     )
 
 
-def tree_split_points(tree) -> dict[int, list[float]]:
-    """Feature position -> sorted cut points the fitted tree compares it with.
+def tree_leaves(tree) -> list[tuple[list[tuple[int, float, bool]], list[float]]]:
+    """Each leaf of the fitted tree: its conditions (position, cut, whether above the cut) and class probabilities.
 
     A continuous split cuts at its threshold; a two-category split of an
     indicator cuts between 0 and 1 (at 0.5).  The tree is bounded by its depth
     limit, so walking it on the driver visits at most 2^(depth+1) - 1 nodes.
     """
-    cuts: dict[int, set] = {}
-    stack = [tree._java_obj.trees()[0].rootNode()]
+    found, stack = [], [(tree._java_obj.trees()[0].rootNode(), [])]
     while stack:
-        node = stack.pop()
+        node, path = stack.pop()
         if node.getClass().getSimpleName() != "InternalNode":
+            stats = list(node.impurityStats().stats())
+            found.append((path, [n / sum(stats) for n in stats]))
             continue
-        split = node.split()
+        split, position = node.split(), int(node.split().featureIndex())
         if split.getClass().getSimpleName() == "ContinuousSplit":
-            cut = float(split.threshold())
+            cut, left_above = float(split.threshold()), False
         else:
-            cut = 0.5
-        cuts.setdefault(int(split.featureIndex()), set()).add(cut)
-        stack += [node.leftChild(), node.rightChild()]
-    return {p: sorted(v) for p, v in cuts.items()}
+            cut, left_above = 0.5, 0.0 not in list(split.leftCategories())
+        stack += [(node.leftChild(), [*path, (position, cut, left_above)]), (node.rightChild(), [*path, (position, cut, not left_above)])]
+    return found

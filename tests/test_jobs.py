@@ -142,6 +142,46 @@ def test_shapley_values_add_up(spark, sf0001):
     assert sorted(ranks.groupby("house")["rank"].apply(sorted).iloc[0]) == list(range(1, 8))
 
 
+def test_shapley_values_equal_a_count_over_all_coalitions(spark, sf0001):
+    from housewright.operators.explain import shapley_values
+
+    model, labels, _ = training.ensure_model(spark, sf0001)
+    spec = training.M.ModelSpec()
+    inputs, m = list(spec.inputs), len(spec.inputs)
+    rows = training.snapshot(spark, sf0001).orderBy("row_id").limit(7).select("row_id", *inputs).collect()
+    examples, background = rows[:3], rows[3:]
+    mixed = [
+        (f"{x.row_id} {s} {b.row_id}", *((x if s >> j & 1 else b)[c] for j, c in enumerate(inputs)))
+        for x in examples for s in range(1 << m) for b in background
+    ]
+    schema = ", ".join(f"`{c}` string" for c in ["key", *inputs])
+    scored = training.M.class_probabilities(model, spark.createDataFrame(mixed, schema), ["key"], labels).collect()
+    sums = Counter()
+    for row in scored:
+        x, s, _ = map(int, row["key"].split())
+        sums[x, s, row["house"]] += row["probability"]
+
+    def value(x, s, house):
+        p = min(max(sums[x, s, house] / len(background), 1e-6), 1 - 1e-6)
+        return math.log(p / (1 - p))
+
+    frame = lambda part: spark.createDataFrame(part, "row_id long, " + ", ".join(f"`{c}` string" for c in inputs))
+    found = shapley_values(model, frame(examples), frame(background), "row_id", inputs, training.M.block_columns(spec), labels).collect()
+    assert len(found) == len(examples) * m * len(labels)
+    assert any(abs(row.contribution) > 0.01 for row in found)
+    for row in found:
+        j, want = inputs.index(row.feature), 0.0
+        for s in range(1 << m):
+            if not s >> j & 1:
+                n = s.bit_count()
+                weight = math.factorial(n) * math.factorial(m - n - 1) / math.factorial(m)
+                want += weight * (value(row.row_id, s | 1 << j, row.house) - value(row.row_id, s, row.house))
+        assert row.contribution == pytest.approx(want, abs=1e-9)
+    assert shapley_values(
+        model, frame(examples), frame(background).limit(0), "row_id", inputs, training.M.block_columns(spec), labels
+    ).collect() == []
+
+
 def _score_rows(df):
     return sorted((r["request_id"], r["record_index"], r["house_predicted"]) for r in df.collect())
 
