@@ -14,11 +14,11 @@ from housewright.operators.clean import fill_mode as fill_mode_op
 from housewright.operators.features import resolve_key_conflicts
 from housewright.operators.sampling import head_rows as head_op
 from housewright.operators.rules import attribute_rules
-from housewright.sources.delimited import write_csv
 from housewright.sources.feature_store import (
     create_feature_table,
     describe_feature_table,
     overwrite_feature_table,
+    publish_export,
     read_feature_table,
 )
 from housewright.sources.tables import ROSTER, read_table
@@ -124,8 +124,7 @@ def publish_feature_set(spark: SparkSession, data_dir: str, feature_set: str) ->
     )
     overwrite_feature_table(spark, keyed.rows, name, root)
     if feature_set == "lists":
-        export = work_path(spark, "exports", tag, "list_features", f"run={run}")
-        write_csv(read_feature_table(spark, name), export, single_file=True)
+        publish_export(spark, read_feature_table(spark, name), f"{name}_export", work_path(spark, "exports", tag, "list_features"))
     return read_feature_table(spark, name)
 
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from housewright.sources.delimited import write_csv
 from housewright.workspace import run_id
 
 KEYS_PROPERTY = "primary_keys"
@@ -104,6 +105,26 @@ def overwrite_feature_table(spark: SparkSession, df: DataFrame, name: str, root:
     return version
 
 
+def publish_export(spark: SparkSession, df: DataFrame, name: str, root: str) -> str:
+    """Export rows as one comma-separated file and point the catalogue's table ``name`` at it.
+
+    Each export has a folder of its own under ``root``, so readers of the one
+    before aren't disturbed; whoever reads the table gets the current rows, and
+    its location leads other programs to the file.  Returns that folder.
+    """
+    folder = f"{root.rstrip('/')}/run={run_id()}"
+    write_csv(df, folder, single_file=True)
+    if table_exists(spark, name):
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION {_sql_string(folder)}")
+        spark.catalog.refreshTable(name)
+        return folder
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    # With a word of its own for null, a quoted empty value stays an empty string.
+    options = "header 'true', escape '\"', emptyValue '', nullValue '\\u0000'"
+    spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING csv OPTIONS ({options}) LOCATION {_sql_string(folder)}")
+    return folder
+
+
 def read_feature_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 

@@ -369,11 +369,14 @@ def test_list_feature_export_reads_back_exactly(spark, sf001):
 
     import duckdb
 
-    from housewright.workspace import dataset_tag, work_path
+    from housewright.sources.feature_store import describe_feature_table
 
+    name = roster.feature_table_name("lists") + "_export"
+    before = roster.publish_list_feature_table(spark, sf001) and describe_feature_table(spark, name).location
     table = roster.publish_list_feature_table(spark, sf001)
-    root = work_path(spark, "exports", dataset_tag(sf001), "list_features").replace("file:", "")
-    latest = sorted(glob.glob(f"{root}/run=*"))[-1]
+    latest = describe_feature_table(spark, name).location.replace("file:", "")
+    assert latest not in before
+    assert sorted(map(tuple, spark.table(name).collect())) == sorted(map(tuple, table.collect()))
     files = glob.glob(f"{latest}/*.csv")
     assert len(files) == 1
     back = duckdb.sql(
