@@ -25,15 +25,23 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """All documents, without the lines that ten or more of them share; a null text stays null."""
     kept = line_dedup.keep_lines(docs, line_dedup.line_bitmaps(docs))
     text = F.when(F.col("row.text").isNotNull(), F.col("kept"))
-    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
-    return kept.select(*(new.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns))
+    new = {"text": text, "n_chars": F.length(text)}
+    types = dict(docs.dtypes)
+    return kept.select(*(new.get(c, F.col(f"row.{c}")).cast(types[c]).alias(c) for c in docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; documents without an id stay."""
-    groups = simhash.near_groups(docs.select("doc_id", "text"))
-    copies = store(groups.where("id != component").select(F.col("id").alias("doc_id")).distinct(), "near_copies")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One document of each group of near copies: the one with the smallest id, if any has an id.
+
+    Of rows that repeat its id, the one with the lowest text hash stays, and any one of those that also repeat its text.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("tag"))
+    groups = simhash.near_groups(docs.select(key.alias("doc_id"), "text"))
+    found = groups.groupBy("id").agg(F.count("*").alias("rows"), F.bool_or(F.col("id") != F.col("component")).alias("copy"))
+    found = store(found.where("rows > 1 or copy"), "near_copies")
+    rows = docs.select(F.struct("*").alias("row"), key.alias("id")).join(found, "id", "left")
+    repeated = rows.where("not copy").groupBy("id").agg(F.first("row").alias("row"))
+    return rows.where("rows is null").select("row.*").union(repeated.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -180,7 +180,8 @@ def fit_language_model(
     """Learn the languages of labelled texts from at most ``max_words`` words of ``max_docs`` documents.
 
     Documents are drawn by a hash of their id, then different (language, word)
-    pairs of their whole texts by a hash.  Languages weigh the same however
+    pairs of their whole texts by a hash, with long words in pieces as they are
+    read later.  Languages weigh the same however
     common they are.  Rows with a null id, text or language are left out; without
     any, the model answers ``und`` to everything.
     """
@@ -188,15 +189,18 @@ def fit_language_model(
     rows = rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     drawn = rows.select("id").orderBy(F.xxhash64("id"), "id").limit(max_docs).distinct()
     drawn = rows.join(F.broadcast(drawn), "id")  # at most ``max_docs`` ids
-    word = F.explode(F.split("text", "[\\x20\\x09-\\x0D]+")).alias("word")
-    words = drawn.select("lang", word).where("word != ''").groupBy("lang", "word").count()
+    word = F.explode(F.split("text", "[\\x20\\x09-\\x0D]+").cast("array<binary>")).alias("word")
+    starts = F.sequence(F.lit(1), F.octet_length("word"), F.lit(PIECE_BYTES))
+    pieces = F.transform(starts, lambda start: F.substring("word", start, F.lit(PIECE_BYTES)))
+    words = drawn.select("lang", word).where("octet_length(word) > 0").select("lang", F.explode(pieces).alias("word"))
+    words = words.groupBy("lang", "word").count()
     rows = words.orderBy(F.xxhash64("lang", "word"), "lang", "word").limit(max_words).collect()
     languages = sorted({row["lang"] for row in rows})
     if not rows:
         return LanguageModel([UNKNOWN])
-    data = [row["word"].encode()[:PIECE_BYTES].ljust(PIECE_BYTES, b"\0") for row in rows]
+    data = [bytes(row["word"]).ljust(PIECE_BYTES, b"\0") for row in rows]
     codes = _LOWER[np.frombuffer(b"".join(data), np.uint8).reshape(-1, PIECE_BYTES)]
-    lengths = np.array([min(len(row["word"].encode()), PIECE_BYTES) for row in rows])
+    lengths = np.array([len(row["word"]) for row in rows])
     target = np.array([languages.index(row["lang"]) for row in rows])
     weight = np.sqrt([row["count"] for row in rows])
     weight /= np.bincount(target, weight)[target]

@@ -332,3 +332,38 @@ def test_language_model_hold_out(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
     nothing = language_id.fit_language_model(df.limit(0))
     assert df.select(language_id.language_of("text", nothing)["lang"]).distinct().collect() == [("und",)]
+
+
+def plain_language(text: str, model: language_id.LanguageModel) -> tuple[np.ndarray, int]:
+    """Summed log probabilities of the languages, byte by byte, and the number of bytes."""
+    sums, n = np.zeros(len(model.languages)), 0
+    for word in text.translate(LOWER).encode().split():
+        for piece in (word[i : i + 24] for i in range(0, len(word), 24)):
+            logits = np.zeros((len(piece), len(model.languages)))
+            for reader, order in ((model.forwards, range(len(piece))), (model.backwards, range(len(piece))[::-1])):
+                state, size = np.zeros(len(reader.gate)), len(reader.gate)
+                for i in order:
+                    fed = reader.bytes[piece[i]]
+                    gate = 1 / (1 + np.exp(-(fed[:size] + state @ reader.gate)))
+                    state = (1 - gate) * state + gate * np.tanh(fed[size:] + (gate * state) @ reader.candidate)
+                    logits[i] += state @ reader.labels
+            sums += (logits - np.log(np.exp(logits).sum(1, keepdims=True))).sum(0)
+            n += len(piece)
+    return sums, n
+
+
+@pytest.mark.parametrize("langs", [("aa", "bb"), ("bb", "aa")])
+def test_languages_that_differ_late_in_long_words(spark, langs):
+    draw = random.Random(7)
+    # Made-up words that begin with the same 24 bytes and go on with one language's letters.
+    word = lambda letters: "abcdefgh" * 3 + "".join(draw.choices(letters, k=draw.randint(10, 60)))
+    rows = [(i, " ".join(word(("klmn", "rstu")[i % 2]) for _ in range(6)), langs[i % 2]) for i in range(200)]
+    df = spark.createDataFrame([*rows, *rows[:20]], "doc_id int, text string, lang string")
+    model = language_id.fit_language_model(df.where("doc_id % 4 < 2"), epochs=8)
+    found = df.select("doc_id", "text", "lang", language_id.language_of("text", model).alias("p")).collect()
+    held = [row.p.lang == row.lang for row in found if row.doc_id % 4 > 1]
+    assert np.mean(held) > 0.97
+    for row in found[:12]:
+        sums, n = plain_language(row.text, model)
+        assert row.p.lang == model.languages[sums.argmax()]
+        assert row.p.score == pytest.approx(np.exp(sums.max() / n), abs=1e-4)

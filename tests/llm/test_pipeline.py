@@ -33,3 +33,23 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     assert not set(kept) & {*range(80, 100), 200, 201}
     assert kept[0] == clean[0]
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(kept)
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    text = "one two three four five six"
+    rows = [(1, text), (1, text), (None, text), (None, text), (5, text), (7, "quite another text here"), (7, "and one more with its id"), (None, None), (9, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, id string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, text), (7, rows[6][1]), (7, rows[5][1]), (9, "")]
+
+
+def test_empty_tables_and_missing_columns(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    own = spark.createDataFrame([(1, "a line", None, "s")], docs.schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, own, str(tmp_path)).collect() == own.collect(), name
