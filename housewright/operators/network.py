@@ -26,36 +26,33 @@ def standing(speakers: DataFrame, replies: DataFrame, tolerance: float = 9e-5) -
     """``speaker``, ``replies_given``, ``replies_received`` and ``score`` (PageRank; 1 in sum).
 
     A speaker passes on ``DAMPING`` of their score to those they reply to, by
-    number of replies; one who never replies passes it to a pool that all share
-    alike.  No score is further than ``tolerance`` of itself from the solution.
+    number of replies; what those who never reply would pass on, all share alike.
+    No score is further than ``tolerance`` of itself from the solution.
     """
     checkpoint_root(speakers.sparkSession)
     given = replies.groupBy("speaker").agg(F.sum("replies").alias("replies_given"))
     received = replies.groupBy(F.col("to").alias("speaker")).agg(F.sum("replies").alias("replies_received"))
     none = F.lit(0).cast("long")
     known = speakers.join(given, "speaker", "left").join(received, "speaker", "left").select(
-        F.concat(F.lit("="), "speaker").alias("node"), "speaker",  # the pool's node is the empty string
-        F.coalesce("replies_given", none).alias("replies_given"), F.coalesce("replies_received", none).alias("replies_received"),
+        "speaker", F.coalesce("replies_given", none).alias("replies_given"), F.coalesce("replies_received", none).alias("replies_received"),
     ).checkpoint()
-    n, silent = known.agg(F.count("*"), F.count_if(F.col("replies_given") == 0)).first()
-    each = F.lit(1 / max(n, 1))
+    n = max(known.count(), 1)
 
-    shares = replies.join(known, "speaker").select("node", F.concat(F.lit("="), "to").alias("to"), (DAMPING * F.col("replies") / F.col("replies_given")).alias("share"))
-    to_pool = known.where("replies_given = 0").select("node", F.lit("").alias("to"), F.lit(DAMPING).alias("share"))
-    from_pool = known.select(F.lit("").alias("node"), F.col("node").alias("to"), each.alias("share"))
-    links = shares.union(to_pool).union(from_pool).repartition("node").checkpoint()  # each step joins them where they lie
-    base = known.select("node", ((1 - DAMPING) * each).alias("score"))
-    pool = known.sparkSession.range(1).select(F.lit("").alias("node"), (DAMPING * silent * each).alias("score"))
-    scores = known.select("node", each.alias("score")).union(pool)
+    # An equal share for all scales every score alike, so it is left out here and made up for at the end.
+    share = (DAMPING * F.col("replies") / F.col("replies_given")).alias("share")
+    links = replies.join(known, "speaker").select("speaker", "to", share).repartition("speaker").checkpoint()  # each step joins them where they lie
+    base = known.select("speaker", F.lit((1 - DAMPING) / n).alias("score"))
+    scores = base
 
     ahead = DAMPING**_STEPS / (1 - DAMPING**_STEPS)  # what is still to come, as a share of the last change
     change = 1.0
-    while change * ahead > tolerance * (1 - DAMPING) / max(n, 1):
+    while change * ahead > tolerance / 2 * (1 - DAMPING) / n:
         before = scores
         for _ in range(_STEPS):
-            gains = links.join(scores, "node").select(F.col("to").alias("node"), (F.col("score") * F.col("share")).alias("score"))
-            scores = gains.union(base).groupBy("node").agg(F.sum("score").alias("score"))
+            gains = links.join(scores, "speaker").select(F.col("to").alias("speaker"), (F.col("score") * F.col("share")).alias("score"))
+            scores = gains.union(base).groupBy("speaker").agg(F.sum("score").alias("score"))
         scores = scores.checkpoint()
-        moved = scores.union(before.select("node", -F.col("score"))).groupBy("node").agg(F.abs(F.sum("score")).alias("by"))
+        moved = scores.union(before.select("speaker", -F.col("score"))).groupBy("speaker").agg(F.abs(F.sum("score")).alias("by"))
         change = moved.agg(F.coalesce(F.sum("by"), F.lit(0.0))).first()[0]
-    return known.join(scores, "node").select("speaker", "replies_given", "replies_received", "score")
+    total = scores.agg(F.sum("score")).first()[0] or 1.0
+    return known.join(scores, "speaker").select("speaker", "replies_given", "replies_received", (F.col("score") / total).alias("score"))

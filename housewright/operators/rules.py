@@ -6,6 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from housewright.operators.joins import join_spread
 from housewright.workspace import checkpoint_root
 
 
@@ -34,9 +35,12 @@ def attribute_rules(rows: DataFrame, lists: list[str], label: str, one_in: int =
     sets = FPGrowth(itemsCol="items", minSupport=support).fit(each).freqItemsets
     sets = sets.select(F.array_sort("items").alias("items"), F.col("freq").alias("set_rows")).checkpoint()
 
-    # A set is looked for only in baskets that hold its first item.
-    held = baskets.select("label", "n", "held", F.explode("held").alias("first"))
-    found = held.join(sets.withColumn("first", F.col("items")[0]), "first").where(F.size(F.array_except("items", "held")) == 0)
+    # A set is looked for only in baskets that hold its rarest item, so common items lead to few sets.
+    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("set_rows").alias("item_rows"))
+    rarest = sets.select("items", "set_rows", F.explode("items").alias("item")).join(single, "item")
+    rarest = rarest.groupBy("items", "set_rows").agg(F.min_by("item", F.struct("item_rows", "item")).alias("item"))
+    held = baskets.select("label", "n", "held", F.explode("held").alias("item"))
+    found = join_spread(held, rarest, ["item"], "held").where(F.size(F.array_except("items", "held")) == 0)
     found = found.groupBy("items", "set_rows", "label").agg(F.sum("n").alias("label_rows"))
     shares = baskets.groupBy("label").agg((F.sum("n") / F.lit(n)).alias("share"))
     confidence = F.col("label_rows") / F.col("set_rows")
