@@ -79,7 +79,9 @@ def _score(common: np.ndarray, counts: np.ndarray):
         pair, ids, n = (pa.chunked_array([b.column(c).flatten() for b in lists]).combine_chunks() for c in ("pair", "id", "n"))
         pair, n, ids = pair.to_numpy(), n.to_numpy(), ids.dictionary_encode("encode")
         _, row, total = _sums(pair, n)
-        others = total[row] - n
+        # Rows that share an id are one document.
+        _, own, in_document = _sums(row * len(ids.dictionary) + ids.indices.to_numpy(), n)
+        others = total[row] - in_document[own]
         first, second = pair.view(np.uint64) >> np.uint64(32), pair.view(np.uint64) & np.uint64(0xFFFFFFFF)
         _, row, of_first = _sums(first, n)
         place = np.minimum(np.searchsorted(common, first), len(common) - 1)

@@ -161,6 +161,12 @@ def test_rows_without_or_with_repeated_ids(spark):
     assert sorted((r.id or 0, r.n_removed) for r in repeated_spans.remove_repeats(df).collect()) == [(0, 0), (1, 0), (1, 0), (2, 20)]
     assert [r.component for r in simhash.near_groups(df).collect()] == [1, 1, 1, 1]
     assert backoff.backoff_scores(df).count() == 3
+    alone = backoff.backoff_scores(df.where("doc_id = 1")).first()
+    assert alone.log_score == pytest.approx(40 * math.log(0.4 / 20))  # its own copy is no other document
+    # Texts that share an id and lie differently in their source.
+    part = " ".join(text.split()[4:])
+    df = spark.createDataFrame([(1, "x " + text), (1, part), (2, part), (3, "y y " + text), (3, part + " z")], "doc_id bigint, text string")
+    assert sorted((r.id, r.n_words, r.n_removed) for r in repeated_spans.remove_repeats(df).collect()) == [(1, 16, 0), (1, 21, 0), (2, 16, 16), (3, 17, 16), (3, 22, 20)]
 
 
 def test_simhash_groups(docs, texts, empty):
