@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from housewright.functions.text import words
 from housewright.operators.network import reply_counts, standing
 from housewright.sources.tables import ROSTER, SCRIPT_LINES, read_table, sql_over_views
 
@@ -96,3 +97,28 @@ def rank_speakers_by_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, SCRIPT_LINES)
     speakers = lines.where(F.col("speaker").isNotNull()).select("speaker").distinct()
     return standing(speakers, reply_counts(lines))
+
+
+def house_signature_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a house's speakers use more, in relation, than those of all other houses.
+
+    ``in_house`` and ``elsewhere`` count their occurrences and ``score`` is the
+    chi-square statistic of the word's and all other words' counts.  Words are
+    counted per speaker before the join, as lines are in ``lines_per_house``.
+    """
+    lines = read_table(spark, data_dir, SCRIPT_LINES).select("speaker", F.explode(words("sentence")).alias("word"))
+    said = lines.groupBy("speaker", "word").agg(F.count("*").alias("n"))
+    houses = speaker_houses(read_table(spark, data_dir, ROSTER)).where(F.col("house") != AMBIGUOUS)
+    cells = said.join(houses, said["speaker"] == houses["name"]).groupBy("house", "word").agg(F.sum("n").alias("a"))
+    totals = cells.groupBy("house").agg(F.sum("a").alias("in_all")).withColumn("all", F.sum("in_all").over(Window.partitionBy(F.lit(1))))  # a row a house
+    cells = cells.withColumn("of_word", F.sum("a").over(Window.partitionBy("word"))).join(totals, "house")
+    # Products of counts don't fit a bigint.
+    exact = lambda n: n.cast("decimal(18, 0)")
+    b, c = F.col("of_word") - F.col("a"), F.col("in_all") - F.col("a")
+    d = F.col("all") - F.col("of_word") - c
+    more = exact(F.col("a")) * exact(d) - exact(b) * exact(c)
+    real = lambda n: n.cast("double")
+    others = F.col("all") - F.col("of_word"), F.col("all") - F.col("in_all")
+    whole = real(F.col("of_word")) * real(others[0]) * real(F.col("in_all")) * real(others[1])
+    score = F.try_divide(real(F.col("all")) * F.pow(real(more), 2), whole)
+    return cells.where(more > 0).select("house", "word", F.col("a").alias("in_house"), b.alias("elsewhere"), score.alias("score"))

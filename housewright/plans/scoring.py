@@ -92,6 +92,30 @@ def batch_score_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(rows).select(*feat.SCORING.columns(), PREDICTION_COL)
 
 
+AUDITED = ["house", "gender", "species", "blood_status"]
+
+
+def audit_batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the saved classifier names a character's actual house, overall and for each value of some columns.
+
+    ``commonest_share`` is what always naming a group's commonest house would
+    reach.  Characters without a name or house are left out; rows exported twice count once.
+    """
+    model, _, _ = ensure_model(spark, data_dir)
+    rows = read_table(spark, data_dir, ROSTER).where("name is not null and house is not null").distinct()
+    scored = model.transform(rows.select(F.struct(*AUDITED).alias("character"), *_payload_columns()))
+    groups = [F.struct(F.lit(c).alias("attribute"), F.col(f"character.{c}").alias("value")) for c in AUDITED]
+    groups.append(F.struct(F.lit("all").alias("attribute"), F.lit(None).cast("string").alias("value")))
+    found = scored.select(
+        F.col("character.house").alias("house"), (F.col(PREDICTION_COL) == F.col("character.house")).alias("right"), F.inline(F.array(*groups))
+    )
+    houses = found.groupBy("attribute", "value", "house").agg(F.count("*").alias("rows"), F.count_if("right").alias("correct"))
+    total = F.sum("rows")
+    return houses.groupBy("attribute", "value").agg(
+        total.alias("rows"), F.sum("correct").alias("correct"), (F.sum("correct") / total).alias("accuracy"), (F.max("rows") / total).alias("commonest_share")
+    )
+
+
 def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the published full feature table back from the catalogue and score it by name.
 

@@ -120,6 +120,23 @@ def test_batch_scores_are_training_houses(spark, sf001, trained):
     assert {r[0] for r in out.select("house_predicted").distinct().collect()} <= set(labels)
 
 
+def test_audit_counts_every_labelled_character_once(spark, sf001, trained):
+    from housewright.operators.features import features_for_scoring
+
+    found = {(r.attribute, r.value): r for r in scoring.audit_batch_scores(spark, sf001).collect()}
+    rows = spark.read.parquet(f"{sf001}/characters.parquet").where("name is not null and house is not null").distinct()
+    people = rows.toPandas()
+    model, _, _ = training.ensure_model(spark, sf001)
+    right = model.transform(features_for_scoring(rows)).where("House = house_predicted").count()
+    assert (found["all", None].rows, found["all", None].correct) == (len(people), right)
+    for column in scoring.AUDITED:
+        own = {value: r for (attribute, value), r in found.items() if attribute == column}
+        values = Counter(v if isinstance(v, str) else None for v in people[column])
+        assert {value: r.rows for value, r in own.items()} == values
+        assert sum(r.correct for r in own.values()) == right
+    assert found["all", None].commonest_share == pytest.approx(people["house"].value_counts(normalize=True).max())
+
+
 def test_shapley_values_add_up(spark, sf0001):
     contrib = training.explain_house_predictions(spark, sf0001).toPandas()
     model, labels, _ = training.ensure_model(spark, sf0001)
