@@ -12,7 +12,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from housewright.llm import (
     backoff, chat_format, components, decontaminate, language_id, line_dedup, quality_rules, repeated_spans, sentencepiece_spans,
@@ -321,6 +320,37 @@ def test_quality_rules_hold_out(spark):
     assert quality_rules.score_quality(df.limit(0), model).collect() == []
 
 
+def plain_statistics(text: str) -> dict[str, float]:
+    data = text.encode()
+    words, lines, solid = data.split(), data.split(b"\n"), [b for b in data if b not in b" \t\n\v\f\r"]
+    n, share = max(len(words), 1), lambda test: sum(map(test, solid)) / max(len(solid), 1)
+    marks = b".,;:'\"()-"
+    letter = lambda b: b > 127 or chr(b).isalpha()
+    return {
+        "characters": math.log1p(len(data)), "words": math.log1p(len(words)), "word_length": max(len(solid), 1) / n,
+        "distinct_words": len(set(words)) / n, "top_word": max(Counter(words).values(), default=0) / n,
+        "repeats": sum(a == b for a, b in zip(words, words[1:])) / n, "distinct_lines": len(set(lines)) / len(lines),
+        "letters": share(letter), "capitals": share(lambda b: 65 <= b <= 90), "digits": share(lambda b: 48 <= b <= 57),
+        "marks": share(lambda b: b in marks), "symbols": share(lambda b: not letter(b) and not 48 <= b <= 57 and b not in marks),
+        "breaks": data.count(b"\n") / n,
+    }
+
+
+def test_quality_scores_follow_from_the_rules(spark, docs, texts):
+    # Rules made up to use every statistic, with thresholds that split these texts.
+    values = {i: plain_statistics(text) for i, text in texts.items()}
+    middle = {name: float(np.median([v[name] for v in values.values()])) + 1e-9 for name in quality_rules.STATISTICS}
+    names = quality_rules.STATISTICS
+    rules = [([(name, i % 2 == 0, middle[name]), (names[i - 1], True, middle[names[i - 1]] / 2)], 0.3 * i - 1) for i, name in enumerate(names)]
+    model = quality_rules.RuleModel(0.2, rules)
+    found = quality_rules.score_quality(docs.union(docs.limit(5)), model).select("row.doc_id", "score").collect()
+    assert len(found) == len(texts) + 5
+    for row in found:
+        own = values[row.doc_id]
+        total = 0.2 + sum(weight for rule, weight in rules if all((own[name] > cut) == above for name, above, cut in rule))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-total)))
+
+
 def test_language_model_hold_out(spark):
     draw = random.Random(6)
     parts = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "un", "ge", "ö"], "cc": ["eau", "ion", "é", "que"]}
