@@ -5,8 +5,8 @@ which gives each a first list of neighbours.  Then neighbours of neighbours are
 compared, again and again: who is near a vector is often near its neighbours.
 Links connect vectors into components.  Vectors whose lists are full of links may
 have more, so they are searched again for neighbours in other components, until
-no list is full.  Within components all pairs are compared in blocks, so no list
-length limits what is found.
+no list is full.  Links within components are then counted exactly, so no list
+length limits what is found: tight groups as a whole, other vectors in blocks.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ _BLOCK = 256  # vectors compared with one another at once
 _SHARED = 32  # neighbours of one vector compared at once
 _BITS = 24
 _AUDITED = 1000
+_CELLS = 16  # cells of one component at most
+_DRAWN = 512  # members of a large component, about, whose dense groups become its cells
+_ROUNDING = 1e-6  # angles that differ by less may compare either way
 _AT_ONCE = 8  # orders made at once, so that disk use doesn't grow with their number
 _MEETING = 0.995  # chance that two vectors that just link are compared in one of the orders
 
@@ -181,28 +184,104 @@ def _connected(vectors: DataFrame, group: DataFrame | None, trees: int, wanted:
         searched = vectors.join(full, "node", "left_semi")
 
 
+def _middles(units: np.ndarray, link: float) -> np.ndarray:
+    """Mean directions of the dense groups among some of a component's vectors, largest first."""
+    # In many dimensions a group's members are that much nearer to its middle than to one another.
+    close = units @ units.T >= np.cos(np.arccos(link) / 2**0.5)
+    left, middles = np.ones(len(units), bool), []
+    while len(middles) < _CELLS:
+        sizes = (close & left).sum(1)
+        group = close[sizes.argmax()] & left
+        if group.sum() * 2 * _CELLS < len(units):
+            break
+        middle = units[group].sum(0)
+        middles.append(middle / np.linalg.norm(middle))
+        left &= ~group & (units @ middles[-1] < np.cos(np.arccos(link) / 2))
+    return np.array(middles).reshape(-1, units.shape[1])
+
+
+def _placed(members: DataFrame, centres: DataFrame, link: float) -> DataFrame:
+    """``members`` with the ``cell`` of the nearest centre and the angle to it; -1 beyond half the link's angle."""
+    half = np.arccos(link) / 2 - _ROUNDING
+
+    def place(batches):
+        for batch in batches:
+            for _, part in batch.groupby("component", sort=False):
+                units = np.stack(part["unit"])
+                near = units @ part["centres"].iloc[0].reshape(-1, units.shape[1]).T
+                cell, away = near.argmax(1), np.arccos(np.clip(near.max(1), -1, 1))
+                yield part.drop(columns="centres").assign(cell=np.where(away <= half, cell, -1), away=away)
+
+    kinds = "component bigint, node bigint, copies bigint, unit array<double>, cell int, away double"
+    alone = members.join(centres, "component", "left_anti").withColumns({"cell": F.lit(-1), "away": F.lit(0.0)})
+    return store(alone.union(members.join(centres, "component").mapInPandas(place, kinds)), "placed")
+
+
+def _cell_pairs(placed: DataFrame, centres: DataFrame, link: float) -> DataFrame:
+    """Pairs of a component's cells, of which ``all`` members link, or some may (``all`` is false)."""
+    cells = placed.groupBy("component", "cell").agg(
+        F.expr(f"count(*) div {_BLOCK}").alias("more"), F.sum("copies").alias("weight"), F.max("away").alias("radius"), F.size(F.first("unit")).alias("size")
+    )
+    centre = F.when(F.col("cell") >= 0, F.slice("centres", F.col("cell") * F.col("size") + 1, F.col("size")))
+    cells = store(cells.join(centres, "component", "left").withColumn("centre", centre).drop("centres", "size"), "cells")
+    others = cells.select("component", *(F.col(c).alias(f"other_{c}") for c in ("cell", "weight", "radius", "centre")))
+    cosine = F.aggregate(F.zip_with("centre", "other_centre", lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+    angle, radii = F.acos(F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0))), F.col("radius") + F.col("other_radius")
+    both = (F.col("cell") >= 0) & (F.col("other_cell") >= 0)
+    inside = (F.col("cell") == F.col("other_cell")) | (angle + radii <= float(np.arccos(link)) - _ROUNDING)
+    outside = angle - radii > float(np.arccos(link)) + _ROUNDING
+    pairs = cells.join(others, "component").withColumns({"all": both & inside, "none": both & outside})
+    return store(pairs.where("not none").select("component", "cell", "more", "other_cell", "other_weight", "all"), "cell_pairs")
+
+
 def _count_links(members: DataFrame, link: float) -> DataFrame:
-    """``node``, ``n``: how many rows link to each member of a component, by comparing all pairs in blocks."""
-    sizes = store(members.groupBy("component").agg(F.expr(f"count(*) div {_BLOCK}").alias("more")), "component_sizes")
-    parted = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("more") + 1))
+    """``node``, ``n``: how many rows link to each member of a component, its own copies included.
+
+    Members of large components are put in cells around the middles of dense
+    groups.  A cell is so small that all its members link, and two cells' angle
+    often tells whether all or none of their members do.  Only where it doesn't,
+    and for members outside all cells, vectors are compared, in blocks.
+    """
+    members = members.select("component", "node", "copies", "unit")
+    large = store(members.groupBy("component").count().where(F.col("count") > _BLOCK), "large_components")
+    draw = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / float(1 << 30) * F.col("count") < _DRAWN
+    drawn = members.join(large, "component").where(draw).groupBy("component").agg(F.count("*").alias("n"), F.flatten(F.collect_list("unit")).alias("units"))
+
+    def middles(batches):
+        for batch in batches:
+            found = [_middles(units.reshape(n, -1), link).ravel() for n, units in zip(batch["n"], batch["units"])]
+            yield pd.DataFrame({"component": batch["component"], "centres": found})
+
+    centres = store(drawn.mapInPandas(middles, "component bigint, centres array<double>").where("size(centres) > 0"), "cell_centres")
+    placed = _placed(members, centres, link)
+    pairs = _cell_pairs(placed, centres, link)
+
+    unsure = pairs.where("not all")
+    parted = placed.join(unsure.select("component", "cell", "more").distinct(), ["component", "cell"])
+    parted = parted.withColumn("block", F.pmod(F.xxhash64("node"), F.col("more") + 1))
     blocks = store(
-        parted.groupBy("component", "block").agg(
+        parted.groupBy("component", "cell", "block").agg(
             F.collect_list("node").alias("nodes"), F.collect_list("copies").alias("copies"), F.flatten(F.collect_list("unit")).alias("units")
         ),
         "component_blocks",
     )
-    others = blocks.select("component", *(F.col(c).alias(f"other_{c}") for c in ("block", "copies", "units")))
-    pairs = blocks.select("component", "nodes", "units").join(others, "component").select("nodes", "units", "other_copies", "other_units")
+    others = blocks.select("component", *(F.col(c).alias(f"other_{c}") for c in ("cell", "copies", "units")))
+    compared = blocks.select("component", "cell", "nodes", "units").join(unsure.select("component", "cell", "other_cell"), ["component", "cell"])
+    compared = compared.join(others, ["component", "other_cell"]).select("nodes", "units", "other_copies", "other_units")
 
     def compare(batches):
         for batch in batches:
             found = []
             for nodes, units, copies, other in batch.itertuples(index=False):
                 near = units.reshape(len(nodes), -1) @ other.reshape(len(copies), -1).T >= link
-                found.append(np.array(list(zip(nodes, near @ copies)), [("node", np.int64), ("n", np.int64)]))
-            yield _frame(found, np.dtype([("node", np.int64), ("n", np.int64)]))
-
-    return pairs.mapInPandas(compare, "node bigint, n bigint").groupBy("node").agg(F.sum("n").alias("n"))
+                found.append(pd.DataFrame({"node": nodes, "n": near @ copies}))
+            if found:
+                yield pd.concat(found).groupby("node", as_index=False).sum()
+
+    compared = compared.mapInPandas(compare, "node bigint, n bigint")
+    sure = pairs.where("all").groupBy("component", "cell").agg(F.sum("other_weight").alias("n"))
+    counted = placed.select("component", "cell", "node").join(sure, ["component", "cell"]).select("node", "n")
+    return counted.union(compared).groupBy("node").agg(F.sum("n").alias("n"))
 
 
 def _recall(vectors: DataFrame, links: DataFrame, link: float, few: int) -> float:
