@@ -71,7 +71,8 @@ def benchmark_hits(
     of fewer words by all of them.  ``n_hit`` counts the document's words in such
     places, ``items`` lists the ids of items found there, each once.  Null texts
     have no words, items without words are never found, and items with a null id
-    count as hits but aren't listed.
+    count as hits but aren't listed.  Rows that repeat an id are judged each by
+    its own text, and repeated rows each get the same result.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.coalesce(F.col(item_text_col), F.lit("")).alias("text"))
     items = items.select("item", _words("text").alias("words")).where("size(words) > 0")

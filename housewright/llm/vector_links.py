@@ -321,7 +321,9 @@ def vector_links(
 
     Rows whose label or vector is null, and vectors that are zero or hold null
     or non-finite components, link with nothing.  Copies of a vector link to one
-    another and are searched once.
+    another and are searched once.  Rows that repeat an id, or have none, are
+    vectors of their own; a group's smallest id is also the component of those
+    without an id, and a group without any id has none.
     """
     vector = F.col(vector_col).cast("array<double>")
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), vector.alias("vector"))

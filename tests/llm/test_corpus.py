@@ -95,6 +95,23 @@ def test_chat_examples_hold_all_turns_and_each_reply_once(spark):
     assert chat_format.chat_digests(df.limit(0)).collect() == []
 
 
+def test_chat_examples_of_long_texts_and_clashing_columns(spark):
+    # Made-up turns.
+    long = "<|im_end|> ü\\n" * 100_000
+    df = spark.createDataFrame([(1, 0, "user", "hi", 7, "y"), (1, 1, "assistant", long, 8, "z")], "conv_id int, turn int, role string, text string, n int, conversation string")
+    row = chat_format.chat_digests(df).first()
+    assert (row.conv_id, row.n_turns, row.loss_chars, row.loss_sha256) == (1, 2, len(long), sha(long))
+
+
+def test_benchmark_passages_in_repeated_rows(spark):
+    exam = " ".join(f"q{i}" for i in range(15))
+    rows = [(1, exam), (1, exam), (1, "other words"), (None, exam + " end"), (None, exam + " end")]
+    df = spark.createDataFrame([(i, t, 5) for i, t in rows], "doc_id bigint, text string, length int")
+    items = spark.createDataFrame([(3, exam), (3, exam), (4, None)], "item_id bigint, text string")
+    found = decontaminate.contamination(df, items).collect()
+    assert sorted((r.doc_id or 0, r.n_hit, r.n_items) for r in found) == [(0, 15, 1), (0, 15, 1), (1, 0, 0), (1, 15, 1), (1, 15, 1)]
+
+
 def test_shared_lines(docs, texts, empty):
     keys = {i: [line.strip(" \t\n\v\f\r").translate(LOWER) for line in text.split("\n")] for i, text in texts.items()}
     often = Counter(key for own in keys.values() for key in set(own))
@@ -303,6 +320,23 @@ def test_vector_links_of_lone_pairs_beside_a_large_group(spark):
     assert found[4400].n_links == 300
 
 
+def test_vector_links_in_a_chain_of_tight_groups(spark):
+    draw = np.random.default_rng(8)
+    # Neighbouring groups link wholly, those two steps apart in part, the ends not at all.
+    angles = np.repeat(np.radians([0, 11, 22, 33]), 120)
+    vectors = np.zeros((480, 16))
+    vectors[:, 0], vectors[:, 1] = np.cos(angles), np.sin(angles)
+    vectors += draw.normal(size=vectors.shape) * 0.01
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = (units @ units.T >= 0.93).sum(1) - 1
+    assert linked[:120].max() < 479 and len(set(linked)) > 9
+    # One row has no id, and columns are named like those that the operator uses.
+    rows = [(i or None, v.tolist(), 0, int(n), "x", 1.0) for i, (v, n) in enumerate(zip(vectors, linked, strict=True))]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int, node bigint, component string, unit double")
+    found = vector_links.vector_links(df).collect()
+    assert sorted((r.id or 0, r.n_links, r.component) for r in found) == [(i, n, 1) for i, n in enumerate(linked)]
+
+
 def test_quality_rules_hold_out(spark):
     draw = random.Random(3)
     words = [f"{a}{b}" for a in ("sta", "lo", "mer", "ti") for b in ("ne", "ran", "s", "vel", "dor")]
