@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from housewright.functions.text import words
+from housewright.operators.clean import drop_null_rows
 from housewright.operators.network import reply_counts, standing
+from housewright.operators.profile import distinct_values
 from housewright.sources.tables import ROSTER, SCRIPT_LINES, read_table, sql_over_views
 
 # Lines per film and speaker; a null speaker is a group of its own.
@@ -95,7 +97,7 @@ def approx_top_speakers(spark: SparkSession, data_dir: str, share: float = 0.01)
 def rank_speakers_by_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every speaker's replies given and received, and standing in the network of replies."""
     lines = read_table(spark, data_dir, SCRIPT_LINES)
-    speakers = lines.where(F.col("speaker").isNotNull()).select("speaker").distinct()
+    speakers = distinct_values(drop_null_rows(lines, ["speaker"]), ["speaker"])
     return standing(speakers, reply_counts(lines))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from housewright.functions.slots import slot_columns
 from housewright.operators import features as feat
+from housewright.operators.clean import drop_null_rows
 from housewright.operators.model import PREDICTION_COL
 from housewright.operators.drift import daily_drift
 from housewright.plans.training import MODEL_INPUTS, ensure_model, train_rows
@@ -57,7 +58,7 @@ def read_roster_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid_named_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_roster_file(spark, data_dir).where(F.col("Name").isNotNull())
+    return drop_null_rows(read_roster_file(spark, data_dir), ["Name"])
 
 
 def _payload_columns() -> list:

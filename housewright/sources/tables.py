@@ -35,11 +35,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the input folder as a DataFrame."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_snapshot(spark, table_path(data_dir, name))
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet training snapshot at ``path``."""
+    """The Parquet table stored at ``path``."""
     return spark.read.parquet(path)
 
 
