@@ -74,7 +74,7 @@ def tune_tree_trials(
     def run(params: dict) -> dict:
         trial = run_id()
         path = f"{root}/trees/{trial}"
-        tree = PipelineModel(stages=M.fit_tree(encoders, spec.with_params(**params)).model.stages[-2:])
+        tree = PipelineModel(stages=M.fit_tree(encoders, spec.with_params(**params)).model.stages[-3:])
         tree.write().save(path)
         nodes = M.tree_nodes(spark, path, encoders.labels)
         smallest = nodes.agg(
@@ -113,7 +113,7 @@ def save_best_trial_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if best is not None:
         parts = [PipelineModel.load(best[part]) for part in ("encoders_path", "tree_path")]
         model = PipelineModel(stages=[stage for part in parts for stage in part.stages])
-        fitted = M.FittedModel(model, model.stages[-1].getLabels(), M.tree_stage(model).numFeatures, best["train_rows"])
+        fitted = M.FittedModel(model, model.stages[-1].getLabels(), M.feature_size(model), best["train_rows"])
         M.save_model(spark, fitted, best_trial_root(spark, data_dir), run_id())
     return ranked.select(
         "trial_id", "max_depth", "min_samples_leaf", "min_samples_split", "smallest_leaf", "smallest_split",

@@ -113,6 +113,20 @@ def test_tree_node_laws(spark, sf001, trained):
         assert n["depth"] <= 9
 
 
+def test_tree_learner_gets_only_positions_that_can_split(spark, tmp_path):
+    rows = [(i, "AB"[i % 2], f"word{i}", f"own {i}", "x", "x", "x", *["AB"[i % 2]] * 2) for i in range(200)]
+    spec = M.ModelSpec()
+    train = spark.createDataFrame(rows, ["row_id", "house", *spec.inputs])
+    fitted = M.fit_house_model(train, spec)
+    # 200 values of loyalty_0 and 200 words are too rare for a leaf; three slots have one value and two have two.
+    assert M.tree_stage(fitted.model).numFeatures == 7
+    assert M.feature_size(fitted.model) == fitted.feature_size == 407
+    assert fitted.model.transform(train).where("house_predicted != house").count() == 0
+    fitted.model.write().save(f"{tmp_path}/model")
+    root = M.tree_nodes(spark, f"{tmp_path}/model", fitted.labels).where("parent_id is null").first()
+    assert 203 <= root["position"] <= 206  # as numbered in the whole vector
+
+
 def test_batch_scores_are_training_houses(spark, sf001, trained):
     _, labels, _ = training.ensure_model(spark, sf001)
     out = scoring.batch_score_roster(spark, sf001)
