@@ -81,7 +81,8 @@ def tune_tree_trials(
             F.min(F.when(F.col("leaf"), F.col("train_rows"))).alias("smallest_leaf"),
             F.min(F.when(~F.col("leaf"), F.col("train_rows"))).alias("smallest_split"),
         ).first()
-        scored = scored_rows(tree, encoders.labels, held_out, ["split", "actual"])
+        # The metrics read the scores several times.
+        scored = scored_rows(tree, encoders.labels, held_out, ["split", "actual"]).checkpoint(eager=True)
         metrics = {(r["split"], r["metric"]): r["value"] for r in evaluation_metrics(scored).collect()}
         return {
             "trial_id": trial, **params, **smallest.asDict(),
