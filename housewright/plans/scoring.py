@@ -140,7 +140,7 @@ def parse_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     judged.where(F.col("reason").isNotNull()).select(
         "request_id", "client_id", "reason"
     ).write.parquet(_quarantine(spark, data_dir, "payloads"))
-    return explode_records(judged.where(F.col("reason").isNull()), ["request_id"])
+    return explode_records(judged.where(F.col("reason").isNull()), ["request_id"], judged=True)
 
 
 def score_request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

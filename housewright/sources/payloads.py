@@ -112,7 +112,7 @@ def check_payloads(df: DataFrame, column: str = "payload", fields: list[str] = P
 
 
 def explode_records(
-    df: DataFrame, keys: list[str], column: str = "payload", fields: list[str] = PAYLOAD_FIELDS
+    df: DataFrame, keys: list[str], column: str = "payload", fields: list[str] = PAYLOAD_FIELDS, judged: bool = False
 ) -> DataFrame:
     """One row per record of a valid payload: keys, ``record_index`` and the string fields.
 
@@ -120,8 +120,15 @@ def explode_records(
     route them to a quarantine.  Values are exactly as decoded: untrimmed, with
     escapes resolved.  Each payload is parsed once: invalid payloads explode an
     empty array instead of being filtered, so no filter re-parses them.
+
+    ``judged`` rows are stored rows that :func:`check_payloads` has given their
+    ``reason``; no record of theirs is checked again.
     """
-    checked = _parsed(df, column, fields)
+    if judged:
+        accept_repeated_fields(df.sparkSession)
+        checked = df.withColumn("_elements", F.try_variant_get(F.try_parse_json(F.col(column)), "$", "array<variant>"))
+    else:
+        checked = _parsed(df, column, fields)
     records = F.when(F.col("reason").isNull(), F.col("_elements")).otherwise(F.array().cast("array<variant>"))
     exploded = checked.select(*keys, F.posexplode(records).alias("record_index", "_record"))
     return exploded.select(

@@ -194,6 +194,11 @@ def test_payload_reasons_and_records(spark):
     recs = {(r["request_id"], r["record_index"]): r for r in explode_records(df, ["request_id"]).collect()}
     assert sorted(recs) == [(1, 0), (1, 1), (8, 0), (9, 0), (10, 0), (10, 1), (11, 0)]
     assert recs[(1, 0)]["Skills_0"] == " a " and recs[(9, 0)]["Skills_0"] == "señor"
+    judged = explode_records(check_payloads(df), ["request_id"], judged=True)
+    assert {(r["request_id"], r["record_index"]): r for r in judged.collect()} == recs
+    # Stored rows carry their reason, and their records are not checked again.
+    stored = df.withColumn("reason", F.lit(None).cast("string"))
+    assert "schema_of_variant" not in explode_records(stored, ["request_id"], judged=True)._jdf.queryExecution().toString()
     counts = {r["request_id"]: r["n"] for r in df.select("request_id", object_count("payload").alias("n")).collect()}
     assert counts[1] == 2 and counts[2] == 0 and counts[6] == 1 and counts[5] == 0
 
