@@ -414,3 +414,14 @@ def test_terms_of_long_and_odd_rows(spark):
     for k, text in enumerate(texts):
         words = [w for w in (text or "").split() if len(w) > 1]
         assert got[k] == Counter(words + [f"{a} {b}" for a, b in zip(words, words[1:])])
+
+
+def test_metrics_of_counted_rows_equal_those_of_single_rows(spark):
+    from housewright.operators.evaluate import classification_metrics, roc_auc_ovo
+
+    rows = [("test", a, p, {"x": x, "y": 1 - x}, n) for a, p, x, n in [("x", "x", 0.8, 5), ("x", "y", 0.3, 2), ("y", "y", 0.3, 4), ("y", "x", 0.8, 1)]]
+    counted = spark.createDataFrame(rows, "split string, actual string, predicted string, probs map<string,double>, rows long")
+    single = counted.withColumn("_", F.explode(F.sequence(F.lit(1), "rows"))).drop("_", "rows")
+    for metric in (classification_metrics, roc_auc_ovo):
+        want, got = ([[round(v, 9) if isinstance(v, float) else v for v in r] for r in df.collect()] for df in (metric(single), metric(counted, rows="rows")))
+        assert got == want and got
