@@ -425,3 +425,11 @@ def test_metrics_of_counted_rows_equal_those_of_single_rows(spark):
     for metric in (classification_metrics, roc_auc_ovo):
         want, got = ([[round(v, 9) if isinstance(v, float) else v for v in r] for r in df.collect()] for df in (metric(single), metric(counted, rows="rows")))
         assert got == want and got
+
+
+def test_weights_read_only_the_terms_that_a_row_has(spark):
+    rows = spark.createDataFrame([(1, "red blue red"), (2, "grey"), (3, None)], "row_id long, t string")
+    vocabulary = [{"term": "blue", "idf": 1.0}, {"term": "green", "idf": 1.0}, {"term": "red", "idf": 1.0}]
+    found = E.tfidf_long(rows, "row_id", "t", vocabulary)
+    assert "vector_to_array" not in (plan := found._jdf.queryExecution().toString()) and "unwrap" in plan.lower()
+    assert [(r["row_id"], r["term"], r["index"], round(r["weight"], 6)) for r in found.orderBy("index").collect()] == [(1, "blue", 0, 0.447214), (1, "red", 2, 0.894427)]
