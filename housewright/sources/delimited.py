@@ -137,10 +137,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     )
 
 
+def _field_pattern(sep: str) -> str:
+    return f'({_QUOTED.replace(";", sep)}|{_UNQUOTED.replace(";", sep)})'
+
+
 def _line_pattern(sep: str, n_fields: int) -> str:
-    s = re.escape(sep)
-    field = f'({_QUOTED.replace(";", sep)}|{_UNQUOTED.replace(";", sep)})'
-    return "^" + s.join([field] * n_fields) + r"\z"
+    return "^" + re.escape(sep).join([_field_pattern(sep)] * n_fields) + r"\z"
 
 
 def _any_fields_pattern(sep: str) -> str:
@@ -215,11 +217,11 @@ def parse_delimited_lines(
     """
     names = output_names or {}
     n = len(columns)
-    pattern = _line_pattern(sep, n)
     checkpoint_root(lines.sparkSession)
     judged = judge_lines(lines, columns, sep).checkpoint(eager=True)
 
-    raw_fields = F.array(*[F.regexp_extract("line", pattern, i + 1) for i in range(n)])
+    # With a separator before the first field too, one pass finds all fields, empty ones included.
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(sep), "line"), F.lit(re.escape(sep) + _field_pattern(sep)), 1)
     rows = judged.where(F.col("reason").isNull()).select(
         "file_name", "line_no", raw_fields.alias("_raw"), "_positions"
     )

@@ -67,3 +67,15 @@ def test_rows_of_a_common_value_are_dealt_out_in_joins(spark, sf001):
             assert joins and all("_part#" in line or "_prefix#" in line for line in joins), joins
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_fields_of_a_line_are_found_in_one_pass(spark):
+    from housewright.sources.delimited import parse_delimited_lines
+
+    lines = [("f", 1, "a;b;c;d"), ("f", 2, ";;;"), ("f", 3, '"x;""y";;"";z'), ("f", 4, ';"";"";'), ("f", 5, "1;2;3;4")]
+    lines = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    rows, _ = parse_delimited_lines(lines, list("abcd"))
+    assert "regexp_extract(" not in _plan(rows)
+    assert {tuple(row)[1:] for row in rows.collect()} == {
+        (2, None, None, None, None), (3, 'x;"y', None, "", "z"), (4, None, "", "", None), (5, "1", "2", "3", "4")
+    }
