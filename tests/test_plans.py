@@ -79,3 +79,14 @@ def test_fields_of_a_line_are_found_in_one_pass(spark):
     assert {tuple(row)[1:] for row in rows.collect()} == {
         (2, None, None, None, None), (3, 'x;"y', None, "", "z"), (4, None, "", "", None), (5, "1", "2", "3", "4")
     }
+
+
+def test_vocabulary_counts_terms_without_sorting_them_in_each_row(spark):
+    from housewright.operators.encode import fit_vocabulary
+
+    rows = spark.createDataFrame([(1, "red fox red"), (2, "red"), (3, None)], "row_id long, t string")
+    found = fit_vocabulary(rows, "row_id", "t")
+    assert "sort_array" not in _plan(found)
+    assert {r["term"]: (r["index"], r["total_count"], r["doc_freq"]) for r in found.collect()} == {
+        "fox": (0, 1, 1), "fox red": (1, 1, 1), "red": (2, 3, 2), "red fox": (3, 1, 1)
+    }
