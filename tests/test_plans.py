@@ -90,3 +90,15 @@ def test_vocabulary_counts_terms_without_sorting_them_in_each_row(spark):
     assert {r["term"]: (r["index"], r["total_count"], r["doc_freq"]) for r in found.collect()} == {
         "fox": (0, 1, 1), "fox red": (1, 1, 1), "red": (2, 3, 2), "red fox": (3, 1, 1)
     }
+
+
+def test_explaining_reads_no_names_of_positions(spark, sf0001, monkeypatch):
+    from housewright.plans import training
+
+    training.ensure_model(spark, sf0001)
+    frame, read = type(spark.range(1)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: read.append(df.schema) or collect(df))
+    training.explain_house_predictions(spark, sf0001)
+    assert any("_dense" in schema.names for schema in read)
+    assert not any(field.metadata for schema in read for field in schema)
