@@ -102,3 +102,16 @@ def test_explaining_reads_no_names_of_positions(spark, sf0001, monkeypatch):
     training.explain_house_predictions(spark, sf0001)
     assert any("_dense" in schema.names for schema in read)
     assert not any(field.metadata for schema in read for field in schema)
+
+
+def test_a_saved_model_is_recorded_as_one_file(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from housewright.operators import model as M
+
+    fitted = M.FittedModel(PipelineModel(stages=[]), ["A", "B"], 5, 7)
+    path = M.save_model(spark, fitted, str(tmp_path), "first")
+    entry = M.latest_model_entry(spark, str(tmp_path))
+    assert (entry.run_id, entry.model_path, entry.labels) == ("first", path, ["A", "B"])
+    assert (entry.feature_size, entry.train_rows) == (5, 7)
+    assert len(list((tmp_path / "registry").glob("*.parquet"))) == 1
